@@ -13,7 +13,9 @@ How a run is laid out, and why:
 * **Hot sources are split.** A source with more than ``split_links`` distinct targets spreads its
   links over ``buckets`` salt values (by a hash of the target), and its rank row is replicated
   once per bucket before the join, so no single task holds one page's whole link list.
-* **One round = one Spark job.** Shares are joined from the partitioned links, then vertex rows
+* **One round = one Spark job.** Shares come from a shuffled hash join: the rank rows (one per
+  source and salt) are shuffled to the link table's partitioning and hashed, and the persisted
+  link rows stream past them, so link rows are neither shuffled nor sorted in any round. Vertex rows
   and share rows meet in a single aggregation on ``id`` (partial aggregation first, so a hub that
   draws a tenth of all links costs one row per map task). The new ranks are written to the store,
   which cuts the lineage; ``observe`` collects the next round's dangling mass, the rank total and
@@ -294,7 +296,7 @@ def rank_pages(
                     unit,
                     F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"),
                 )
-            shares = links.join(src_side, keys).select(
+            shares = links.join(src_side.hint("shuffle_hash"), keys).select(
                 F.col("dst").alias("id"), (F.col("unit_share") * F.col("links")).alias("share")
             )
             rows = prev.select(

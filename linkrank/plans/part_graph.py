@@ -20,7 +20,12 @@ ROUNDS = 10
 
 
 def part_edges(lineitem: DataFrame) -> DataFrame:
-    """``(src, dst)`` link multiset from order lines (an equi-join on order and line number)."""
+    """``(src, dst)`` link multiset from order lines (an equi-join on order and line number).
+
+    Both sides grow with the order lines, so neither is broadcast: the join is a sort-merge join
+    on ``(order, line)``, which spills under memory pressure and lets adaptive execution split a
+    skewed key.
+    """
     returned = lineitem.where(F.col("l_returnflag") == "R").select(
         F.col("l_orderkey").alias("order"),
         (F.col("l_linenumber") + 1).alias("next_line"),
@@ -32,7 +37,7 @@ def part_edges(lineitem: DataFrame) -> DataFrame:
         (F.col("l_partkey") + 1).alias("dst"),
     )
     return (
-        returned.join(following, ["order", "next_line"])
+        returned.join(following.hint("merge"), ["order", "next_line"])
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .select("src", "dst")
     )
