@@ -246,6 +246,21 @@ def web_rank_until_converged(spark: SparkSession, tables_dir: str,
     return run.ranks.withColumn("rounds", F.lit(run.rounds))
 
 
+def web_rank_convergence_trace(spark: SparkSession, tables_dir: str,
+                               tolerance: float = CONVERGENCE_TOLERANCE,
+                               max_rounds: int = CONVERGENCE_MAX_ROUNDS) -> DataFrame:
+    """Per round of the run to convergence: ``(iteration, dangling_mass, total_mass, delta)``.
+
+    ``delta`` is the total absolute change of the round; the last row is the first round whose
+    change fell below ``tolerance`` (or round ``max_rounds``).
+    """
+    run = rank_web(spark, tables_dir, max_rounds, tolerance=tolerance)
+    rows = [(r.iteration, r.dangling_mass, r.total_mass, r.delta) for r in run.reports]
+    return spark.createDataFrame(
+        rows, "iteration int, dangling_mass double, total_mass double, delta double"
+    )
+
+
 def latest_prior(prior: DataFrame) -> DataFrame:
     """Per run, the rows of its highest saved iteration; writer retries count once."""
     top = prior.groupBy("run_id").agg(F.max("iteration").alias("iteration"))
