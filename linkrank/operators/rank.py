@@ -17,10 +17,12 @@ How a run is laid out, and why:
   source and salt) are shuffled to the link table's partitioning and hashed, and the persisted
   link rows stream past them, so link rows are neither shuffled nor sorted in any round. Vertex rows
   and share rows meet in a single aggregation on ``id`` (partial aggregation first, so a hub that
-  draws a tenth of all links costs one row per map task). The new ranks are written to the store,
-  which cuts the lineage; ``observe`` collects the next round's dangling mass, the rank total and
-  the change since the previous round during that same write.
-* **Resumable.** Each finished round lies in its own folder with Spark's ``_SUCCESS`` marker. A run
+  draws a tenth of all links costs one row per map task). ``observe`` collects the next round's
+  dangling mass, the rank total and the change since the previous round in that same job.
+* **Lineage is cut every round.** Each round is written to the store and the next round reads it
+  back, so the plan stays the same size at any round count and a lost executor's work is
+  recomputed from the last stored round only.
+* **Resumable.** Each stored round lies in its own folder with Spark's ``_SUCCESS`` marker. A run
   started with ``resume=True`` on an existing store continues after its last complete round; a
   partly written round has no marker and is ignored, never deleted.
 """
@@ -54,6 +56,47 @@ DEFAULT_SPLIT_LINKS = 1_000_000
 """Distinct targets per salt bucket before a source's links are split over several tasks."""
 
 
+_ROUND_TEMPLATE = """
+SELECT id,
+       max(out_degree) AS out_degree,
+       max(null_links) AS null_links,
+       max(buckets) AS buckets,
+       max(prev_rank) AS prev_rank,
+       :teleport + :alpha * sum(share) + :spread AS rank
+FROM (
+  SELECT id, out_degree, null_links, buckets, rank AS prev_rank, 0.0D AS share
+  FROM {{prev}}
+  UNION ALL
+  SELECT /*+ SHUFFLE_HASH(s) */ l.dst, NULL, NULL, NULL, NULL, s.unit_share * l.links
+  FROM {{links}} l
+  JOIN (
+    SELECT id AS src, rank / out_degree AS unit_share{salt_column}
+    FROM {{prev}}
+    WHERE out_degree > null_links
+  ) s ON {join_condition}
+)
+GROUP BY id
+"""
+
+_ROUND_SQL = _ROUND_TEMPLATE.format(salt_column="", join_condition="l.src = s.src")
+"""One round: vertex rows and link shares meet in one aggregation on ``id``.
+
+``prev`` is the stored state ``(id, out_degree, null_links, buckets, rank)`` of the previous
+round and ``links`` the persisted ``(src, dst, links)`` table. Each sender's rank row is shuffled
+to the link partitioning and hashed (``SHUFFLE_HASH``); the new rank is
+``teleport + alpha * inflow + spread``. The round is a single SQL statement so that Spark analyses
+its plan once, rather than once per DataFrame step. ``prev`` and ``links`` are names of temporary
+views that stay registered for the whole run: dropping a view uncaches the DataFrame behind it, so
+they are dropped only after the run has released its persisted tables.
+"""
+
+_ROUND_SALTED_SQL = _ROUND_TEMPLATE.format(
+    salt_column=", explode(sequence(0, buckets - 1)) AS salt",
+    join_condition="l.src = s.src AND l.salt = s.salt",
+)
+"""The same round for a link table with salt buckets: each rank row is sent once per bucket."""
+
+
 @dataclass
 class RoundReport:
     """What one round measured. ``dangling_mass`` is the mass that went into the round."""
@@ -284,40 +327,27 @@ def rank_pages(
     state_schema = spark.read.parquet(prev_path).schema
     teleport = steps.teleport(n_value, alpha)
     attempt = uuid.uuid4().hex[:8]
+    metric_exprs = _state_metrics(mass_scale, True)
+    round_sql = _ROUND_SALTED_SQL if salted else _ROUND_SQL
+    views: list[str] = []
+
+    def view(df: DataFrame, label: str) -> str:
+        name = f"linkrank_{label}_{uuid.uuid4().hex[:12]}"
+        df.createTempView(name)
+        views.append(name)
+        return name
+
     try:
+        links_view = view(links, "links")
         for t in range(last + 1, iterations + 1):
             prev = spark.read.schema(state_schema).parquet(prev_path)
-            senders = prev.where(F.col("out_degree") > F.col("null_links"))
-            unit = (F.col("rank") / F.col("out_degree")).alias("unit_share")
-            src_side = senders.select(F.col("id").alias("src"), unit)
-            if salted:
-                src_side = senders.select(
-                    F.col("id").alias("src"),
-                    unit,
-                    F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"),
-                )
-            shares = links.join(src_side.hint("shuffle_hash"), keys).select(
-                F.col("dst").alias("id"), (F.col("unit_share") * F.col("links")).alias("share")
-            )
-            rows = prev.select(
-                "id", "out_degree", "null_links", "buckets",
-                F.col("rank").alias("prev_rank"), F.lit(0.0).alias("share"),
-            ).unionByName(shares, allowMissingColumns=True)
             spread = alpha * mass / n_value if n_value else 0.0
-            new = rows.groupBy("id").agg(
-                F.max("out_degree").alias("out_degree"),
-                F.max("null_links").alias("null_links"),
-                F.max("buckets").alias("buckets"),
-                F.max("prev_rank").alias("prev_rank"),
-                F.sum("share").alias("inflow"),
-            ).select(
-                "id", "out_degree", "null_links", "buckets", "prev_rank",
-                (F.lit(teleport) + F.lit(alpha) * F.col("inflow") + F.lit(spread)).alias("rank"),
+            new = spark.sql(
+                round_sql.format(prev=view(prev, "state"), links=links_view),
+                args={"teleport": teleport, "alpha": float(alpha), "spread": spread},
             )
             prev_path = f"{store}/{_round_name(t, attempt)}"
-            found = _observed_write(
-                new, prev_path, _state_metrics(mass_scale, True), drop=("prev_rank",)
-            )
+            found = _observed_write(new, prev_path, metric_exprs, drop=("prev_rank",))
             report = RoundReport(
                 iteration=t,
                 n_pages=n_value,
@@ -338,4 +368,6 @@ def rank_pages(
                 break
     finally:
         links.unpersist()
+        for name in views:
+            spark.catalog.dropTempView(name)
     return run
