@@ -190,7 +190,8 @@ def _mass_from(metrics: dict, mass_scale: int | None) -> float:
 
 
 def _prepare(spark, store, edges, vertices, initial, n, split_links, mass_scale, alpha):
-    """Write the pair, vertex and link tables and round 0; return the run metadata.
+    """Write the pair table, round 0 (and the vertex and link tables where needed); return the
+    run metadata.
 
     The edges are reduced once to ``(src, dst, links)`` pairs; everything else is derived from
     that stored table, so the (possibly expensive) edge plan runs a single time.
@@ -213,13 +214,29 @@ def _prepare(spark, store, edges, vertices, initial, n, split_links, mass_scale,
             F.lit(1),
         ).cast("int").alias("buckets"),
     ).withColumn("buckets", F.greatest(F.lit(1), F.col("buckets")))
-    found = _observed_write(
-        topo, f"{store}/vertices", {"n": F.count(F.lit(1)), "max_buckets": F.max("buckets")}
-    )
+    attempt = uuid.uuid4().hex[:8]
+    round0 = f"{store}/{_round_name(0, attempt)}"
+    shape = {"n": F.count(F.lit(1)), "max_buckets": F.max("buckets")}
+    if initial is None and n is None:
+        # The uniform start needs N first: store the vertex table, then round 0 from it.
+        found = _observed_write(topo, f"{store}/vertices", shape)
+        topo = spark.read.parquet(f"{store}/vertices")
+        start = topo.withColumn("rank", F.lit(1.0 / found["n"] if found["n"] else 0.0))
+        metrics = _observed_write(start, round0, _state_metrics(mass_scale, False))
+    else:
+        # The start does not depend on the vertex count: round 0 is the vertex table.
+        if initial is None:
+            start = topo.withColumn("rank", F.lit(1.0 / int(n) if int(n) else 0.0))
+        else:
+            start = topo.join(
+                initial.select("id", F.col("rank").cast("double").alias("rank")), "id", "left"
+            ).withColumn("rank", F.coalesce("rank", F.lit(0.0)))
+        metrics = _observed_write(start, round0, {**_state_metrics(mass_scale, False), **shape})
+        found = metrics
+        topo = spark.read.parquet(round0)
     count = int(found["n"])
     n = count if n is None else int(n)
     salted = int(found["max_buckets"] or 1) > 1
-    topo = spark.read.parquet(f"{store}/vertices")
 
     real = pairs.where(F.col("dst").isNotNull())
     if salted:
@@ -233,16 +250,6 @@ def _prepare(spark, store, edges, vertices, initial, n, split_links, mass_scale,
     else:
         links_path = f"{store}/pairs"
 
-    if initial is None:
-        start = topo.withColumn("rank", F.lit(1.0 / n if n else 0.0))
-    else:
-        start = topo.join(
-            initial.select("id", F.col("rank").cast("double").alias("rank")), "id", "left"
-        ).withColumn("rank", F.coalesce("rank", F.lit(0.0)))
-    attempt = uuid.uuid4().hex[:8]
-    metrics = _observed_write(
-        start, f"{store}/{_round_name(0, attempt)}", _state_metrics(mass_scale, False)
-    )
     meta = {
         "n": n,
         "vertex_count": count,
