@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from linkrank.functions.urls import link_target_url, normalise_url
 from linkrank.operators.rank import rank_pages
@@ -46,16 +45,16 @@ def host_graph_rank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS)
 def page_urls(pages: DataFrame) -> DataFrame:
     """``(page_id, url)``: the normalised URL of each page's latest-fetched row.
 
-    Never-fetched rows come last, then the smallest URL. A page has only a few rows (its
-    re-fetches), so the per-page window sorts tiny groups.
+    Never-fetched rows come last, then the smallest URL. One aggregation picks the row: the
+    minimum of a struct ordered as (never fetched, newest fetch first, URL). Spark aggregates it
+    partially before the shuffle, so a page with very many rows costs one row per map task.
     """
-    order = Window.partitionBy("page_id").orderBy(
-        F.col("fetched_at").desc_nulls_last(), F.col("url").asc()
-    )
-    return (
-        pages.withColumn("pos", F.row_number().over(order))
-        .where(F.col("pos") == 1)
-        .select("page_id", normalise_url(F.col("url")).alias("url"))
+    fetched = F.col("fetched_at")
+    best = F.min(
+        F.struct(fetched.isNull().alias("unfetched"), (-F.unix_micros(fetched)).alias("age"), "url")
+    ).alias("best")
+    return pages.groupBy("page_id").agg(best).select(
+        "page_id", normalise_url(F.col("best.url")).alias("url")
     )
 
 
