@@ -173,3 +173,24 @@ def test_chain_generator(spark):
     assert rows == [(1, 2), (2, 3), (3, None), (4, 5), (5, 6), (6, None), (7, 8), (8, 9), (9, None)]
     with pytest.raises(ValueError):
         generate.chain_edges(spark, 0)
+
+
+def test_run_leaves_session_views_and_caches_as_it_found_them(spark):
+    """A run keeps its link table cached throughout, and leaves the session's views and caches."""
+    mine = spark.range(5).selectExpr("id", "id * 2 AS v").persist()
+    mine.count()
+    mine.createOrReplaceTempView("callers_view")
+    try:
+        edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, None)], "src long, dst long")
+        storage = spark.sparkContext._jsc.sc().getRDDStorageInfo
+        before = len(storage())
+        cached_per_round = []
+        rank_pages(edges, 3, on_round=lambda r: cached_per_round.append(len(storage()) > before))
+        assert cached_per_round == [True, True, True]
+        names = {t.name for t in spark.catalog.listTables()}
+        assert "callers_view" in names
+        assert not [n for n in names if n.startswith("linkrank_")]
+        assert "InMemoryTableScan" in mine._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.catalog.dropTempView("callers_view")
+        mine.unpersist()
