@@ -8,10 +8,13 @@ the long-run share of time spent on ``v`` is ``E[visits to v per walk] / E[walk
 stratified uniform start), follows each until it jumps, and divides each vertex's visit count by
 the total number of visits. It converges to the exact ranks as ``walkers`` grows.
 
-Distribution: walkers are rows. A step joins the walkers with a link index ``(src, idx, dst)``
-that numbers each page's link occurrences densely ``0..k-1``; a walker draws ``idx`` at random, so
-the join is an equi-join that matches exactly one link (no walker ever meets all of a page's
-links). The index is numbered inside salt buckets of bounded size, so a page with a huge link list
+Distribution: walkers are rows ``(pos, out_degree, null_links)`` that carry their page's link
+counts. A step joins the walkers with a link index ``(src, idx, dst, ...)`` that numbers each
+page's link occurrences densely ``0..k-1`` and carries the target's link counts; a walker draws
+``idx`` at random, so the join is an equi-join that matches exactly one link (no walker ever meets
+all of a page's links), and it is the step's only join. Walkers gathered on one page spread over
+that page's links by their random ``idx``, and adaptive execution can split a key that is still
+hot, as both sides of the join are shuffled. The index is numbered inside salt buckets of bounded size, so a page with a huge link list
 is numbered by many tasks. Each step's surviving walkers are written to the store, which cuts the
 lineage; walks end with probability at least ``1 - alpha`` per step, so the loop ends after a
 number of steps that grows only with the logarithm of the walker count.
@@ -77,12 +80,20 @@ def monte_carlo_ranks(edges: DataFrame, vertices: DataFrame | None = None,
     )
     topo.write.parquet(f"{store}/vertices")
     topo = spark.read.parquet(f"{store}/vertices")
-    link_index(edges, degrees).write.parquet(f"{store}/links")
+    targets = topo.select(
+        F.col("id").alias("dst"),
+        F.col("out_degree").alias("dst_out_degree"),
+        F.col("null_links").alias("dst_null_links"),
+    )
+    link_index(edges, degrees).join(targets, "dst").write.parquet(f"{store}/links")
     links = spark.read.parquet(f"{store}/links")
 
     obs = Observation(f"surfers_{uuid.uuid4().hex[:8]}")
-    start = topo.select(F.col("id").alias("pos"), F.explode(F.sequence(F.lit(1), F.lit(walkers))))
-    start.select("pos").observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(
+    start = topo.select(
+        F.col("id").alias("pos"), "out_degree", "null_links",
+        F.explode(F.sequence(F.lit(1), F.lit(walkers))),
+    )
+    start.drop("col").observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(
         f"{store}/steps/step=0"
     )
     total = alive = obs.get["n"]
@@ -91,14 +102,17 @@ def monte_carlo_ranks(edges: DataFrame, vertices: DataFrame | None = None,
         current = spark.read.parquet(f"{store}/steps/step={step}")
         draw = F.rand(seed + 7919 * step)
         moving = (
-            current.join(topo.withColumnRenamed("id", "pos"), "pos")
-            .withColumn("u", draw)
+            current.withColumn("u", draw)
             .where(F.col("u") < F.lit(alpha))
             .withColumn("pick", F.floor(F.col("u") / F.lit(alpha) * F.col("out_degree")))
             .where(F.col("pick") >= F.col("null_links"))
             .select(F.col("pos").alias("src"), (F.col("pick") - F.col("null_links")).alias("idx"))
         )
-        nxt = moving.join(links, ["src", "idx"]).select(F.col("dst").alias("pos"))
+        nxt = moving.join(links, ["src", "idx"]).select(
+            F.col("dst").alias("pos"),
+            F.col("dst_out_degree").alias("out_degree"),
+            F.col("dst_null_links").alias("null_links"),
+        )
         obs = Observation(f"surfers_{uuid.uuid4().hex[:8]}")
         step += 1
         nxt.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(
