@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from linkrank.llm.shared import lower_ascii
 
 WINDOW = 10
-#: Up to this many different windows the hash set travels with the plan. With more, every document
-#: goes straight to the comparison as text.
+#: Up to this many different windows, hash set and texts travel with the plan (about 5 MB). With more,
+#: windows are joined.
 HASH_SET_LIMIT = 50_000
-#: Windows are sent whole to every executor up to this many (at most about 100 MB).
-BROADCAST_LIMIT = 1_000_000
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LONG = 1 << 30
@@ -79,54 +77,82 @@ def benchmark_windows(benchmark: DataFrame, key: str = "item_id", text: str = "t
             .groupBy("size", "window").agg(F.collect_set("item").alias("items")))
 
 
-def _window_hashes(windows: DataFrame, size: int) -> list[int]:
-    rows = windows.where(F.col("size") == size).select(F.split("window", " ").alias("words"))
-    found = _with_hashes(rows, size).select(F.get(f"hash{size}", F.lit(0)).alias("hash")).distinct()
-    return [row["hash"] for row in found.toLocalIterator()]
-
-
 def _placed(windows: str, size: int) -> Column:
     return F.transform(windows, lambda window, at: F.struct(
-        F.lit(size).alias("size"), at.alias("at"), window.alias("window")))
+        at.alias("at"), F.lit(size).alias("size"), window.alias("window")))
+
+
+def _hits_by_set(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """Column ``hits`` for windows few enough to travel with the plan; no row leaves its task."""
+    by_size: dict[int, list[str]] = {}
+    for row in windows.select("size", "window").toLocalIterator():
+        by_size.setdefault(row["size"], []).append(row["window"])
+    suspect = F.lit(False)
+    for size in by_size:
+        own = windows.where(F.col("size") == size).select(F.split("window", " ").alias("words"))
+        codes = _with_hashes(own, size).select(F.get(f"hash{size}", F.lit(0)).alias("code")).distinct()
+        known = ",".join(f"bigint('{row['code']}')" for row in codes.toLocalIterator())
+        rows = _with_hashes(rows, size)
+        suspect = suspect | F.expr(f"exists(hash{size}, h -> h in ({known}))")
+    rows = rows.select("doc", "n_words", F.when(suspect, F.col("words")).alias("words"))
+    found = []
+    for size, texts in by_size.items():
+        rows = add_windows(rows, "words", size, f"text{size}", _as_text)
+        # Words hold no quotes or backslashes, so they can stand in an expression as they are.
+        known = ",".join(f"'{text}'" for text in texts)
+        rows = rows.withColumn(f"placed{size}", _placed(f"text{size}", size))
+        found.append(F.expr(f"filter(placed{size}, p -> p.window in ({known}))"))
+    none = F.array().cast("array<struct<at:int,size:int,window:string>>")
+    return rows.select("doc", "n_words", F.coalesce(F.concat(*found), none).alias("hits"))
+
+
+def _hits_by_join(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """Column ``hits`` for any number of windows."""
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    spots = []
+    placed = rows.select("row", "words")
+    for size in [row["size"] for row in windows.select("size").distinct().collect()]:
+        placed = add_windows(placed, "words", size, f"text{size}", _as_text)
+        spots.append(_placed(f"text{size}", size))
+    spread = placed.select("row", F.explode(F.concat(*spots)).alias("hit"))
+    known = windows.select(F.struct("size", "window").alias("known"))
+    hits = spread.join(known, F.struct("hit.size", "hit.window") == F.col("known"), "left_semi")
+    hits = hits.groupBy("row").agg(F.array_sort(F.collect_list("hit")).alias("hits"))
+    none = F.array().cast("array<struct<at:int,size:int,window:string>>")
+    return rows.join(hits, "row", "left").select("doc", "n_words", F.coalesce("hits", none).alias("hits"))
+
+
+def find_benchmark_text(docs: DataFrame, windows: DataFrame, text: str = "text",
+                        limit: int = HASH_SET_LIMIT) -> DataFrame:
+    """Each row of ``docs`` as struct ``doc``, with the benchmark windows that occur in its whole text.
+
+    ``n_words`` counts the words, and ``n_hit`` those inside any occurrence of a window. ``hits``
+    lists the occurrences: place of the first word, from 0, size in words, and text. A null text
+    has no words. Repeated rows are judged one by one. ``windows`` come from
+    :func:`benchmark_windows`; without any, nothing is hit. With more than ``limit`` of them,
+    ``docs`` must be read from files, since rows are then told apart by their place in them.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), words_of(F.col(text)).alias("words"))
+    rows = rows.select("doc", "words", F.size("words").cast("long").alias("n_words"))
+    count = windows.count()
+    if count:
+        rows = _hits_by_set(rows, windows) if count <= limit else _hits_by_join(rows, windows)
+    else:
+        rows = rows.withColumn("hits", F.array().cast("array<struct<at:int,size:int,window:string>>"))
+    inside = F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1)))
+    return rows.select("doc", "n_words", F.size(F.array_distinct(inside)).cast("long").alias("n_hit"), "hits")
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """Each row of ``docs`` as struct ``doc``, with the benchmark windows that occur in it.
+def items_hit(found: DataFrame, windows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key``, ``n_words``, ``n_hit`` and the sorted ids of the ``items`` whose windows occur, per row.
 
-    ``n_words`` counts the words of the whole text, ``n_hit`` those inside any occurrence of a
-    window, and ``items`` lists the ids (as text, sorted) of the items whose windows occur. A null
-    text has no words. An item without id makes words hit but is not listed. Repeated rows are
-    judged one by one. ``benchmark`` has columns ``item_id`` and ``text``.
+    An item without id makes words hit but is not listed.
     """
-    windows = benchmark_windows(benchmark).persist()
-    sizes = {row["size"]: row["count"] for row in windows.groupBy("size").count().collect()}
-    rows = docs.select(F.struct("*").alias("doc"), words_of(F.col(text)).alias("words"),
-                       F.monotonically_increasing_id().alias("row"))
-    n_windows = sum(sizes.values())
-    suspect = F.lit(n_windows > 0)
-    if 0 < n_windows <= HASH_SET_LIMIT:
-        suspect = F.lit(False)
-        for size in sizes:
-            known = ",".join(f"{h}L" if h > -(1 << 63) else "(-9223372036854775807L - 1L)"
-                             for h in _window_hashes(windows, size))
-            rows = _with_hashes(rows, size)
-            suspect = suspect | F.expr(f"exists(hash{size}, h -> h in ({known}))")
-    rows = rows.select("doc", "row", "words", F.size("words").alias("n_words"), suspect.alias("suspect"))
-
-    found = rows.select("doc", "row", "n_words", F.when(F.col("suspect"), F.col("words")).alias("words"))
-    spots = []
-    for size in sizes:
-        found = add_windows(found, "words", size, f"text{size}", _as_text)
-        spots.append(_placed(f"text{size}", size))
-    spot = F.explode_outer(F.concat(*spots)) if spots else F.lit(None).cast("struct<size:int,at:int,window:string>")
-    spread = found.select("doc", "row", "n_words", spot.alias("spot")).select("doc", "row", "n_words", "spot.*")
-    small = F.broadcast(windows) if n_windows <= BROADCAST_LIMIT else windows
-    hits = spread.join(small, ["size", "window"], "left")
-    hit = F.when(F.col("items").isNotNull(), F.struct("at", "size"))
-    per_doc = hits.groupBy("row").agg(
-        F.first("doc").alias("doc"), F.first("n_words").cast("long").alias("n_words"),
-        F.collect_set(hit).alias("hits"), F.collect_set("items").alias("items"))
-    inside = F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1)))
-    return per_doc.select(
-        "doc", "n_words", F.size(F.array_distinct(inside)).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
+    texts = F.array_distinct(F.transform("hits", lambda h: F.struct(h["size"].alias("size"), h["window"].alias("window"))))
+    rows = found.select(F.col("doc")[key].alias(key), "n_words", "n_hit", texts.alias("windows"),
+                        F.monotonically_increasing_id().alias("row"))
+    spread = rows.select("row", key, "n_words", "n_hit", F.explode_outer("windows").alias("at")).select(
+        "row", key, "n_words", "n_hit", "at.size", "at.window")
+    items = spread.join(windows, ["size", "window"], "left").groupBy("row", key, "n_words", "n_hit").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return items.drop("row")

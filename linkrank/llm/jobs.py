@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import decontaminate, jaccard_join, language, line_dedup, main_text, pieces, sharding, token_files, warc
-from linkrank.llm.shared import read_columns
+from linkrank.llm.shared import read_columns, stored
 from linkrank.session import new_folder
 
 SHARDS = 8
@@ -42,8 +42,10 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the words inside benchmark windows and the items those belong to."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
     items = read_columns(spark, tables_dir, "benchmark", "item_id", "text")
-    return decontaminate.find_benchmark_text(docs, items).select(
-        "doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    windows = stored(decontaminate.benchmark_windows(items), "windows")
+    found = decontaminate.items_hit(decontaminate.find_benchmark_text(docs, windows), windows)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
 

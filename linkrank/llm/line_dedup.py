@@ -16,7 +16,7 @@ from linkrank.llm.shared import stored
 
 THRESHOLD = 0.8
 #: Word frequencies are kept in this many hash buckets, whatever the vocabulary.
-FREQUENCY_BUCKETS = 1 << 14
+FREQUENCY_BUCKETS = 1 << 20
 #: Bits of the filter that picks the lines to compare word by word.
 FILTER_BITS = 1 << 20
 
@@ -26,37 +26,33 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
 
 
-def _numbers(values: list[int]) -> Column:
-    """A constant array of whole numbers."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+def _lines(docs: DataFrame, text: str) -> DataFrame:
+    """Lines with a word: their document's row, their place in it, and their number in the table.
 
-
-def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Lines with a word, their place in the table, and a hash of each line as its ``id``."""
-    lines = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"),
-                        F.posexplode(F.split(F.lower(F.col(text)), "\n")).alias("at", "line"))
-    return lines.where(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
+    ``id`` is a hash of the line.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.lower(F.col(text)).alias("text"))
+    lines = rows.select("row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return lines.where(F.trim("line") != "").select(
+        "row", "at", "line", F.monotonically_increasing_id().alias("number"), F.xxhash64("line").alias("id"))
 
 
-def _frequency_ranks(docs: DataFrame, text: str) -> Column:
-    """For each bucket of words its place in the order from rare to frequent."""
-    words = docs.select(F.explode(F.split(F.lower(F.col(text)), "[ \n]")).alias("word"))
+def _frequency_classes(lines: DataFrame) -> Column:
+    """One array with the frequency class of every bucket of words, rising with the logarithm."""
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(FREQUENCY_BUCKETS - 1).alias("bucket")).count()
-    by_bucket = {row["bucket"]: row["count"] for row in counts.collect()}
-    order = sorted(range(FREQUENCY_BUCKETS), key=lambda b: by_bucket.get(b, 0))
-    ranks = [0] * FREQUENCY_BUCKETS
-    for rank, bucket in enumerate(order):
-        ranks[bucket] = rank
-    return _numbers(ranks)
+    every = lines.sparkSession.range(FREQUENCY_BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
+    level = F.floor(F.log2(F.coalesce("count", F.lit(0)) + 1) * 64).cast("int").alias("level")
+    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", level))), lambda b: b["level"])).scalar()
 
 
-def _word_set(line: str, ranks: Column) -> Column:
+def _word_set(line: str, classes: str) -> Column:
     """Distinct words of a line as numbers that sort from rare to frequent."""
 
     def number(word: Column) -> Column:
         code = F.xxhash64(word)
-        rank = F.get(ranks, code.bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int"))
-        return F.shiftleft(rank, 49).bitwiseOR(F.shiftrightunsigned(code, 15))
+        level = F.get(classes, code.bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int")).cast("long")
+        return F.shiftleft(level, 51).bitwiseOR(F.shiftrightunsigned(code, 13))
 
     return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(F.col(line), " "), ""), number)))
 
@@ -76,70 +72,66 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
             & (apart <= n + m - 2 * needed))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """Ids of later lines whose words match those of an earlier line of ``pairs`` (later, earlier)."""
-    ids = pairs.select(F.explode(F.array("later", "earlier")).alias("id"))
-    bit = _bit(F.col("id"))
+def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """Numbers of later lines whose words match those of an earlier line of ``pairs`` (later, earlier)."""
+    ends = pairs.select(F.explode(F.array("later", "earlier")).alias("number")).distinct()
+    ids = stored(ends.join(sets.select("number", "id"), "number"), "line-ids")
     slot = F.shiftrightunsigned("id", 6).bitwiseAND(FILTER_BITS // 64 - 1).cast("int")
-    words = {r["slot"]: r["bits"] for r in ids.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).collect()}
-    wanted = F.get(_numbers([words.get(k, 0) for k in range(FILTER_BITS // 64)]), slot).bitwiseAND(bit) != 0
-    found = lines.where(wanted).dropDuplicates(["id"]).select(
-        "id", F.array_distinct(F.array_remove(F.split("line", " "), "")).alias("words"))
-    both = (pairs.join(found.select(F.col("id").alias("later"), F.col("words").alias("a")), "later")
-            .join(found.select(F.col("id").alias("earlier"), F.col("words").alias("b")), "earlier"))
+    bits = {r["slot"]: r["bits"] for r in
+            ids.groupBy(slot.alias("slot")).agg(F.bit_or(_bit(F.col("id"))).alias("bits")).collect()}
+    table = F.split(F.lit(",".join(str(bits.get(k, 0)) for k in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
+    wanted = F.get(table, slot).bitwiseAND(_bit(F.col("id"))) != 0
+    words = F.array_distinct(F.array_remove(F.split("line", " "), ""))
+    found = lines.where(wanted).join(ids, ["number", "id"]).select("number", words.alias("words"))
+    both = (pairs.join(found.select(F.col("number").alias("later"), F.col("words").alias("a")), "later")
+            .join(found.select(F.col("number").alias("earlier"), F.col("words").alias("b")), "earlier"))
     shared = F.size(F.array_intersect("a", "b"))
     similar = shared >= (F.size("a") + F.size("b") - shared) * threshold - 1e-9
-    return both.where(similar).select(F.col("later").alias("id")).distinct()
+    return both.where(similar).select(F.col("later").alias("number")).distinct()
 
 
-def find_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
-                        threshold: float = THRESHOLD) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Places (``row``, ``at``) of lines that repeat or nearly repeat an earlier line."""
-    lines = _lines(docs, text, key)
-    ranks = _frequency_ranks(docs, text)
-    sets = lines.select("id", F.struct("key", "row", "at").alias("first"), _word_set("line", ranks).alias("words"))
+    lines = _lines(docs, text)
+    sets = lines.withColumn("classes", _frequency_classes(lines)).select("id", "number", _word_set("line", "classes").alias("words"))
     n = F.size("words")
     bits = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_bit(w)))
     prefix = F.slice("words", F.lit(1), (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
-    # Sets too small to differ by one word only match when equal, and then share their first word.
-    different = sets.groupBy("id").agg(F.min("first").alias("first"), F.min(F.struct(
-        n.alias("n"), bits.alias("bits"), prefix.alias("prefix"))).alias("set"))
-    different = stored(different.select("id", "first", "set.*"), "line-sets")
+    sets = sets.select("id", F.struct("number", n.alias("n"), bits.alias("bits"), prefix.alias("prefix")).alias("set"))
+    sets = stored(sets.groupBy("id").agg(F.min("set").alias("set")).select("id", "set.*"), "line-sets")
 
-    posted = different.select("id", "first", "n", "bits", F.posexplode("prefix").alias("place", "word"))
-    row = F.struct("first", "id", "n", "bits", "place")
+    posted = sets.select(F.posexplode("prefix").alias("place", "word"), "number", "n", "bits")
+    own = F.struct("number", "n", "bits", "place")
     by_word = Window.partitionBy("word")
     # First against the earliest line with the same word: that settles most lines of large groups.
-    led = stored(posted.select("word", row.alias("own"), F.min(row).over(by_word).alias("lead"),
+    led = stored(posted.select("word", own.alias("own"), F.min(own).over(by_word).alias("lead"),
                                F.count("*").over(by_word).alias("sharers")).where("sharers > 1"), "line-words")
-    later = F.col("own.id").alias("later")
-    near = led.where((F.col("own.id") != F.col("lead.id")) & _may_match("own", "lead", threshold))
-    settled = stored(_verified(near.select(later, F.col("lead.id").alias("earlier")).distinct(), lines, threshold),
-                     "line-matches")
+    rest = led.where("own.number != lead.number")
+    near = rest.where(_may_match("own", "lead", threshold))
+    pairs = near.select(F.col("own.number").alias("later"), F.col("lead.number").alias("earlier")).distinct()
+    settled = stored(_verified(stored(pairs, "line-pairs"), sets, lines, threshold), "line-matches")
     # Then the rest against all earlier lines.
-    rest = led.where("sharers > 2 and own.id != lead.id").select("word", "own", F.col("own.id").alias("id"))
-    open_ = rest.join(settled, "id", "left_anti").select("word", "own")
-    pairs = open_.join(rest.select("word", F.col("own").alias("other")), "word").where(
-        (F.col("other.first") < F.col("own.first")) & _may_match("own", "other", threshold))
-    pairs = stored(pairs.select(later, F.col("other.id").alias("earlier")).distinct(), "line-pairs")
-    matched = settled.unionByName(_verified(pairs, lines, threshold)).select("id", F.lit(True).alias("matched"))
+    rest = rest.where("sharers > 2").select("word", "own", F.col("own.number").alias("number"))
+    pairs = rest.join(settled, "number", "left_anti").join(rest.select("word", F.col("own").alias("other")), "word")
+    pairs = pairs.where((F.col("other.number") < F.col("number")) & _may_match("own", "other", threshold))
+    pairs = stored(pairs.select(F.col("number").alias("later"), F.col("other.number").alias("earlier")).distinct(), "line-pairs")
+    matched = settled.unionByName(_verified(pairs, sets, lines, threshold)).select("number", F.lit(True).alias("matched"))
 
-    firsts = different.select("id", "first").join(matched, "id", "left")
-    return lines.select("id", "key", "row", "at").join(firsts, "id").where(
-        F.col("matched") | (F.struct("key", "row", "at") != F.col("first"))).select("row", "at")
+    firsts = sets.select("id", "number").join(matched, "number", "left").select("id", F.col("number").alias("first"), "matched")
+    return lines.select("id", "row", "at", "number").join(firsts, "id").where(
+        F.col("matched") | (F.col("number") != F.col("first"))).select("row", "at")
 
 
-def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
-                          threshold: float = THRESHOLD) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Each row of ``docs`` as struct ``doc``, with its text without repeated lines as ``kept_text``.
 
     Lines are compared without regard to case, as sets of words between spaces. A line goes when
-    its Jaccard similarity with any earlier line is at least ``threshold``; earlier means a smaller
-    ``key``, then place in the table. Lines without words stay. ``n_lines`` and ``n_removed`` count
+    its Jaccard similarity with any earlier line is at least ``threshold``; earlier means before
+    it in the table. Lines without words stay. ``n_lines`` and ``n_removed`` count
     the lines with words and those removed. A null text stays null. ``docs`` must be read from
     files, since rows are told apart by their place in them.
     """
-    gone = find_repeated_lines(docs, text, key, threshold).groupBy("row").agg(F.collect_set("at").alias("gone"))
+    gone = find_repeated_lines(docs, text, threshold).groupBy("row").agg(F.collect_set("at").alias("gone"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
     marked = rows.join(gone, "row", "left")
     lines = F.split("text", "\n")
