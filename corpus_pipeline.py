@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.decontaminate import find_benchmark_text
+from linkrank.llm.decontaminate import benchmark_windows, find_benchmark_text
 from linkrank.llm.jaccard_join import near_duplicates
 from linkrank.llm.jobs import vocabulary
 from linkrank.llm.language import classify_languages, learn_dictionaries
@@ -51,7 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
     benchmark = read_columns(spark, tables_dir, "benchmark", "item_id", "text")
-    return find_benchmark_text(docs, benchmark).where("n_hit = 0").select("doc.*")
+    windows = stored(benchmark_windows(benchmark), "windows")
+    return find_benchmark_text(docs, windows).where("n_hit = 0").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
