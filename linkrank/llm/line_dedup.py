@@ -17,6 +17,8 @@ from linkrank.llm.shared import stored
 THRESHOLD = 0.8
 #: Word frequencies are kept in this many hash buckets, whatever the vocabulary.
 FREQUENCY_BUCKETS = 1 << 20
+#: Lines that share a word are compared all with each other up to this many.
+FEW_SHARERS = 64
 #: Bits of the filter that picks the lines to compare word by word.
 FILTER_BITS = 1 << 20
 
@@ -51,7 +53,7 @@ def _word_set(line: str, classes: str) -> Column:
 
     def number(word: Column) -> Column:
         code = F.xxhash64(word)
-        level = F.get(classes, code.bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int")).cast("long")
+        level = F.coalesce(F.get(classes, code.bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int")), F.lit(0)).cast("long")
         return F.shiftleft(level, 51).bitwiseOR(F.shiftrightunsigned(code, 13))
 
     return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(F.col(line), " "), ""), number)))
@@ -72,6 +74,19 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
             & (apart <= n + m - 2 * needed))
 
 
+def _matching(met: DataFrame, threshold: float) -> DataFrame:
+    """Numbers (later, earlier) of lines ``own`` and ``other`` that pass the filters."""
+    later, earlier = F.col("own.number"), F.col("other.number")
+    return met.where((earlier < later) & _may_match("own", "other", threshold)).select(
+        later.alias("later"), earlier.alias("earlier"))
+
+
+def _meeting(lines: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a word and pass the filters."""
+    return _matching(lines.select("word", "own").join(
+        others.select("word", F.col("own").alias("other")), "word"), threshold)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """Numbers of later lines whose words match those of an earlier line of ``pairs`` (later, earlier)."""
     ends = pairs.select(F.explode(F.array("later", "earlier")).alias("number")).distinct()
@@ -101,21 +116,19 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float =
     sets = stored(sets.groupBy("id").agg(F.min("set").alias("set")).select("id", "set.*"), "line-sets")
 
     posted = sets.select(F.posexplode("prefix").alias("place", "word"), "number", "n", "bits")
-    own = F.struct("number", "n", "bits", "place")
-    by_word = Window.partitionBy("word")
-    # First against the earliest line with the same word: that settles most lines of large groups.
-    led = stored(posted.select("word", own.alias("own"), F.min(own).over(by_word).alias("lead"),
-                               F.count("*").over(by_word).alias("sharers")).where("sharers > 1"), "line-words")
-    rest = led.where("own.number != lead.number")
-    near = rest.where(_may_match("own", "lead", threshold))
-    pairs = near.select(F.col("own.number").alias("later"), F.col("lead.number").alias("earlier")).distinct()
-    settled = stored(_verified(stored(pairs, "line-pairs"), sets, lines, threshold), "line-matches")
-    # Then the rest against all earlier lines.
-    rest = rest.where("sharers > 2").select("word", "own", F.col("own.number").alias("number"))
-    pairs = rest.join(settled, "number", "left_anti").join(rest.select("word", F.col("own").alias("other")), "word")
-    pairs = pairs.where((F.col("other.number") < F.col("number")) & _may_match("own", "other", threshold))
-    pairs = stored(pairs.select(F.col("number").alias("later"), F.col("other.number").alias("earlier")).distinct(), "line-pairs")
-    matched = settled.unionByName(_verified(pairs, sets, lines, threshold)).select("number", F.lit(True).alias("matched"))
+    shared = stored(posted.groupBy("word").count().where(F.col("count") > FEW_SHARERS).select("word"), "line-words")
+    own = F.struct("number", "n", "bits", "place").alias("own")
+    few = posted.join(shared, "word", "left_anti").select("word", own)
+    # Of many lines with the same word, each meets the earliest first. That settles large groups.
+    many = stored(posted.join(shared, "word").select("word", own, F.min(own).over(Window.partitionBy("word")).alias("other")),
+                  "line-words")
+    near = _meeting(few, few, threshold).unionByName(_matching(many, threshold)).distinct()
+    settled = stored(_verified(stored(near, "line-pairs"), sets, lines, threshold), "line-matches")
+    # The rest of them meet all earlier ones.
+    open_ = many.withColumn("number", F.col("own.number")).join(settled, "number", "left_anti")
+    near = stored(_meeting(open_, many, threshold).distinct(), "line-pairs")
+    matched = settled if near.isEmpty() else settled.unionByName(_verified(near, sets, lines, threshold)).distinct()
+    matched = matched.withColumn("matched", F.lit(True))
 
     firsts = sets.select("id", "number").join(matched, "number", "left").select("id", F.col("number").alias("first"), "matched")
     return lines.select("id", "row", "at", "number").join(firsts, "id").where(
