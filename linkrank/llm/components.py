@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.shared import stored
+from linkrank.llm.shared import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,8 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         down = starred.join(least, "a")
         tied = down.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         new = stored(tied.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "links")
-        if new.count() == links.count() and new.exceptAll(links).isEmpty():
-            break
+        settled = new.count() == links.count() and new.exceptAll(links).isEmpty()
+        discard(starred, links)
         links = new
+        if settled:
+            break
     ends = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return ends.unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, jaccard_join, language, line_dedup, main_text, pieces, sharding, token_files, warc
+from linkrank.llm import decontaminate, jaccard_join, language, line_dedup, main_text, neighbours, pieces, sharding, token_files, warc
 from linkrank.llm.shared import read_columns, stored
 from linkrank.session import new_folder
 
@@ -96,3 +96,9 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with the smallest id of their group of near duplicates."""
     return jaccard_join.near_duplicates(read_columns(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def find_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth id, searched among all vectors."""
+    vectors = read_columns(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return neighbours.nearest(vectors, lambda vec_id: vec_id % 50 == 0, count=5)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from linkrank.llm.shared import stored
+from linkrank.llm.shared import discard, stored
 
 THRESHOLD = 0.8
 #: Word frequencies are kept in this many hash buckets, whatever the vocabulary.
@@ -75,10 +75,11 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
 
 
 def _matching(met: DataFrame, threshold: float) -> DataFrame:
-    """Numbers (later, earlier) of lines ``own`` and ``other`` that pass the filters."""
+    """Numbers (later, earlier) of lines ``own`` and ``other`` that pass the filters, and how far apart they seem."""
     later, earlier = F.col("own.number"), F.col("other.number")
+    apart = F.bit_count(F.col("own.bits").bitwiseXOR(F.col("other.bits")))
     return met.where((earlier < later) & _may_match("own", "other", threshold)).select(
-        later.alias("later"), earlier.alias("earlier"))
+        later.alias("later"), earlier.alias("earlier"), apart.alias("apart"))
 
 
 def _meeting(lines: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
@@ -96,13 +97,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: fl
             ids.groupBy(slot.alias("slot")).agg(F.bit_or(_bit(F.col("id"))).alias("bits")).collect()}
     table = F.split(F.lit(",".join(str(bits.get(k, 0)) for k in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
     wanted = F.get(table, slot).bitwiseAND(_bit(F.col("id"))) != 0
-    words = F.array_distinct(F.array_remove(F.split("line", " "), ""))
-    found = lines.where(wanted).join(ids, ["number", "id"]).select("number", words.alias("words"))
-    both = (pairs.join(found.select(F.col("number").alias("later"), F.col("words").alias("a")), "later")
-            .join(found.select(F.col("number").alias("earlier"), F.col("words").alias("b")), "earlier"))
+    found = lines.where(wanted).join(ids, ["number", "id"]).select("number", "line")
+    both = (pairs.join(found.select(F.col("number").alias("later"), F.col("line").alias("a")), "later")
+            .join(found.select(F.col("number").alias("earlier"), F.col("line").alias("b")), "earlier"))
+    both = both.select("later", *(F.array_distinct(F.array_remove(F.split(c, " "), "")).alias(c) for c in "ab"))
     shared = F.size(F.array_intersect("a", "b"))
     similar = shared >= (F.size("a") + F.size("b") - shared) * threshold - 1e-9
-    return both.where(similar).select(F.col("later").alias("number")).distinct()
+    matched = stored(both.where(similar).select(F.col("later").alias("number")).distinct(), "line-matches")
+    discard(ids)
+    return matched
 
 
 def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -122,12 +125,17 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float =
     # Of many lines with the same word, each meets the earliest first. That settles large groups.
     many = stored(posted.join(shared, "word").select("word", own, F.min(own).over(Window.partitionBy("word")).alias("other")),
                   "line-words")
-    near = _meeting(few, few, threshold).unionByName(_matching(many, threshold)).distinct()
-    settled = stored(_verified(stored(near, "line-pairs"), sets, lines, threshold), "line-matches")
-    # The rest of them meet all earlier ones.
+    near = stored(_meeting(few, few, threshold).unionByName(_matching(many, threshold)).distinct(), "line-pairs")
+    # A line needs one match only: the most promising one is compared first.
+    best = near.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"))
+    settled = _verified(best, sets, lines, threshold)
+    # The rest are compared with all earlier lines.
     open_ = many.withColumn("number", F.col("own.number")).join(settled, "number", "left_anti")
-    near = stored(_meeting(open_, many, threshold).distinct(), "line-pairs")
-    matched = settled if near.isEmpty() else settled.unionByName(_verified(near, sets, lines, threshold)).distinct()
+    rest = near.join(settled.withColumnRenamed("number", "later"), "later", "left_anti").unionByName(
+        _meeting(open_, many, threshold)).select("later", "earlier").distinct()
+    rest = stored(rest, "line-pairs")
+    matched = settled if rest.isEmpty() else settled.unionByName(_verified(rest, sets, lines, threshold)).distinct()
+    discard(near, many, shared, rest)
     matched = matched.withColumn("matched", F.lit(True))
 
     firsts = sets.select("id", "number").join(matched, "number", "left").select("id", F.col("number").alias("first"), "matched")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.session import new_folder
+from linkrank.session import delete_own, new_folder
 from linkrank.sources.tables import table_path
 
 
@@ -17,6 +18,10 @@ def read_columns(spark: SparkSession, tables_dir: str, table: str, *columns: str
     return spark.read.parquet(table_path(tables_dir, table)).select(*columns)
 
 
+#: Folders that :func:`stored` wrote in this process, by the table read from each.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared work folder and read it back.
 
@@ -24,7 +29,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     folder = new_folder(df.sparkSession, label)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _written[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`stored` returned and that no later result reads."""
+    for table in tables:
+        delete_own(table.sparkSession, _written.pop(table))
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
