@@ -104,7 +104,7 @@ class Grammar:
 def compress(tokens: np.ndarray, doc_ids: np.ndarray, token_starts: np.ndarray) -> Grammar:
     """Replace frequent pairs until none is left that occurs ``MIN_USES`` times.
 
-    Each pass takes all pairs within an eighth of the most frequent one. A pair never spans two
+    Each pass takes all pairs within a thirty-second of the most frequent one. A pair never spans two
     documents.
     """
     first_rule = int(tokens.max()) + 1 if len(tokens) else 0
@@ -121,7 +121,7 @@ def compress(tokens: np.ndarray, doc_ids: np.ndarray, token_starts: np.ndarray)
         of[bucket[inside]] = pair[inside]
         ours = inside & (of[bucket] == pair)
         uses = np.bincount(bucket[ours], minlength=1 << _BUCKET_BITS)
-        limit = max(MIN_USES, int(uses.max() if limit is None else min(limit, uses.max())) // 8)
+        limit = max(MIN_USES, int(uses.max() if limit is None else min(limit, uses.max())) // 32)
         taken = uses >= limit
         at = np.flatnonzero(ours & taken[bucket])
         if first_rule + made + int(taken.sum()) > MOST_SYMBOLS or not len(at):

@@ -18,12 +18,12 @@ from tokenizers import Tokenizer
 
 from linkrank.llm.repair import Grammar, compress
 from linkrank.llm.shared import open_store, stored
-from linkrank.session import new_folder
 
 #: Tokens per file; a file ends with the document that reaches this number.
 SHARD_TOKENS = 1 << 21
 END_ID = 0
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers; beyond this it starts afresh.
+REMEMBERED_WORDS = 800_000
 
 SHARDS = "part int, seq int, path string, n_docs long, n_tokens long"
 _RUN = re.compile(r"\s ")
@@ -141,8 +141,3 @@ def read_token_files(spark: SparkSession, files: DataFrame, folder: str) -> Data
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return placed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
-
-
-def token_folder(spark: SparkSession) -> str:
-    """A fresh shared folder for token files."""
-    return new_folder(spark, "tokens")
