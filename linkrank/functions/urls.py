@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EDGE_SPACE = r"^\s+|\s+$"
-_AUTHORITY = r"^([^/]*?://[^/]*)(.*)$"
+_AUTHORITY = r"(?s)^([^/]*?://[^/]*)(.*)$"
 
 
 def normalise_url(url: Column) -> Column:
@@ -21,7 +21,7 @@ def normalise_url(url: Column) -> Column:
     no_fragment = F.substring_index(trimmed, "#", 1)
     authority = F.regexp_extract(no_fragment, _AUTHORITY, 1)
     rest = F.regexp_extract(no_fragment, _AUTHORITY, 2)
-    return F.when(F.instr(no_fragment, "://") > 0, F.concat(F.lower(authority), rest)).otherwise(
+    return F.when(authority != "", F.concat(F.lower(authority), rest)).otherwise(
         no_fragment
     )
 

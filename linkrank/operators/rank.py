@@ -307,6 +307,7 @@ def rank_pages(
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     done = _complete_rounds(spark, store) if resume else {}
+    done = {number: path for number, path in done.items() if number <= iterations}
     if done and path_exists(spark, f"{store}/_run.json"):
         meta = json.loads(read_text_file(spark, f"{store}/_run.json"))
         if meta["alpha"] != alpha or meta["mass_scale"] != mass_scale:

@@ -131,7 +131,12 @@ def fixed_point_mass(df: DataFrame, column: str = "rank", scale: int = FIXED_POI
 
 
 def with_dummy_page(ranks: DataFrame) -> DataFrame:
-    """Append the dummy page ``(0, 0.0)`` that the text formats use as the target of lost rank."""
+    """Append the dummy page ``(0, 0.0)`` that the text formats use as the target of lost rank.
+
+    A real page with id 0 fails the job, since it could not be told from the dummy page.
+    """
     spark = ranks.sparkSession
     dummy = spark.createDataFrame([(0, 0.0)], "id bigint, rank double")
-    return ranks.select(F.col("id").cast("bigint"), "rank").unionByName(dummy)
+    page = F.col("id").cast("bigint")
+    checked = F.when(page == 0, F.raise_error(F.lit("page id 0 is reserved for the dummy page"))).otherwise(page)
+    return ranks.select(checked.alias("id"), "rank").unionByName(dummy)

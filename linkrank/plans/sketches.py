@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ HLL_LG_K = 12
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 QUANTILE_ACCURACY = 10_000
 HOT_SHARE = 0.01
-HOT_CANDIDATES = 200
-HOT_TRACKED = 10_000
+#: Items that the frequent-items sketch tracks for each target it may report.
+HOT_TRACKED_PER_TARGET = 50
 
 
 def approx_in_link_sources(spark: SparkSession, tables_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -49,14 +51,16 @@ def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_quantiles(web.rank_web(spark, tables_dir).ranks)
 
 
-def hot_targets(edges: DataFrame, share: float = HOT_SHARE, candidates: int = HOT_CANDIDATES,
-                tracked: int = HOT_TRACKED) -> DataFrame:
+def hot_targets(edges: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """``(id, est_links)`` for targets drawing at least ``share`` of all non-null links.
 
     One aggregation computes the link count M and the frequent-items sketch together. Targets
     are kept when their estimate reaches ``0.75 * share * M``, halfway between the share that
-    must be reported and the half-share that must not be.
+    must be reported and the half-share that must not be. At most ``1 / (0.75 * share)`` targets
+    can reach that, so the sketch is sized for twice as many.
     """
+    candidates = math.ceil(2 / (0.75 * share))
+    tracked = max(10_000, HOT_TRACKED_PER_TARGET * candidates)
     real = edges.where(F.col("dst").isNotNull())
     summary = real.agg(
         F.count(F.lit(1)).alias("m"),

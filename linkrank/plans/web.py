@@ -288,7 +288,7 @@ def web_rank_resume(spark: SparkSession, tables_dir: str, run_id: str = "rk-2026
 def web_rank_as_of(spark: SparkSession, tables_dir: str,
                    cutoff: str = "2026-12-01 00:00:00") -> DataFrame:
     """Rank the graph as it stood at ``cutoff`` (UTC): links found and pages seen before it."""
-    at = F.to_timestamp(F.lit(cutoff))
+    at = F.lit(f"{cutoff} UTC").cast("timestamp")
     edges = web_edges(spark, tables_dir, extra=("found_at",)).where(F.col("found_at") < at)
     pages = tables.web_pages(spark, tables_dir, ["page_id", "first_seen"]).where(
         F.col("first_seen") < at
