@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     k = sub.add_parser("chain-cluster", help="the large chain workload with a run summary")
     k.add_argument("--k", type=int, default=10_000)
     k.add_argument("--rounds", type=int, default=10)
-    k.add_argument("--partitions", type=int, default=20)
+    k.add_argument("--partitions", type=int)
     return p
 
 

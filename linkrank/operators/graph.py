@@ -75,8 +75,12 @@ def dangling_pages(vertices: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def link_pairs(edges: DataFrame) -> DataFrame:
-    """``(src, dst, links)``: each distinct pair with its multiplicity (null targets kept)."""
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    """``(src, dst, links)``: each distinct pair with its multiplicity (null targets kept).
+
+    Rows that already stand for several links say how many in a column ``links``.
+    """
+    links = F.sum("links") if "links" in edges.columns else F.count(F.lit(1))
+    return edges.groupBy("src", "dst").agg(links.alias("links"))
 
 
 def in_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:

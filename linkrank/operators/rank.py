@@ -13,24 +13,26 @@ How a run is laid out, and why:
 * **Hot sources are split.** A source with more than ``split_links`` distinct targets spreads its
   links over ``buckets`` salt values (by a hash of the target), and its rank row is replicated
   once per bucket before the join, so no single task holds one page's whole link list.
-* **One round = one Spark job.** Shares come from a shuffled hash join: the rank rows (one per
-  source and salt) are shuffled to the link table's partitioning and hashed, and the persisted
-  link rows stream past them, so link rows are neither shuffled nor sorted in any round. Vertex rows
+* **One round = one Spark job.** Shares come from a merge join: the rank rows (one per source and
+  salt) are shuffled to the link table's partitioning and sorted, which can spill. The persisted link
+  rows are partitioned and sorted already, so no round moves or sorts them. Vertex rows
   and share rows meet in a single aggregation on ``id`` (partial aggregation first, so a hub that
   draws a tenth of all links costs one row per map task). ``observe`` collects the next round's
   dangling mass, the rank total and the change since the previous round in that same job.
 * **Lineage is cut every round.** Each round is written to the store and the next round reads it
   back, so the plan stays the same size at any round count and a lost executor's work is
   recomputed from the last stored round only.
-* **Resumable.** Each stored round lies in its own folder with Spark's ``_SUCCESS`` marker. A run
-  started with ``resume=True`` on an existing store continues after its last complete round; a
-  partly written round has no marker and is ignored, never deleted.
+* **Resumable.** Every attempt to prepare a run has a folder of its own, and ``_run.json``, written
+  last, names the one that counts. Each stored round lies in its own folder with Spark's ``_SUCCESS``
+  marker. A run started with ``resume=True`` on an existing store continues after its last complete
+  round; whatever was only partly written is ignored, never deleted.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
@@ -42,6 +44,7 @@ from pyspark.sql import functions as F
 from linkrank import ALPHA
 from linkrank.operators import graph, steps
 from linkrank.session import (
+    folder_bytes,
     is_complete,
     list_children,
     new_folder,
@@ -54,6 +57,8 @@ log = logging.getLogger("linkrank")
 
 DEFAULT_SPLIT_LINKS = 1_000_000
 """Distinct targets per salt bucket before a source's links are split over several tasks."""
+LINK_TASK_BYTES = 64 << 20
+"""Stored bytes of the link table per task of a round, unless the session asks for more tasks."""
 
 
 _ROUND_TEMPLATE = """
@@ -67,7 +72,7 @@ FROM (
   SELECT id, out_degree, null_links, buckets, rank AS prev_rank, 0.0D AS share
   FROM {{prev}}
   UNION ALL
-  SELECT /*+ SHUFFLE_HASH(s) */ l.dst, NULL, NULL, NULL, NULL, s.unit_share * l.links
+  SELECT /*+ MERGE(s) */ l.dst, NULL, NULL, NULL, NULL, s.unit_share * l.links
   FROM {{links}} l
   JOIN (
     SELECT id AS src, rank / out_degree AS unit_share{salt_column}
@@ -83,7 +88,7 @@ _ROUND_SQL = _ROUND_TEMPLATE.format(salt_column="", join_condition="l.src = s.sr
 
 ``prev`` is the stored state ``(id, out_degree, null_links, buckets, rank)`` of the previous
 round and ``links`` the persisted ``(src, dst, links)`` table. Each sender's rank row is shuffled
-to the link partitioning and hashed (``SHUFFLE_HASH``); the new rank is
+to the link partitioning and merged with the sorted links; the new rank is
 ``teleport + alpha * inflow + spread``. The round is a single SQL statement so that Spark analyses
 its plan once, rather than once per DataFrame step. ``prev`` and ``links`` are names of temporary
 views that stay registered for the whole run: dropping a view uncaches the DataFrame behind it, so
@@ -116,12 +121,13 @@ class RankRun:
 
     spark: SparkSession
     store: str
+    folder: str
     n: int
     rounds: int
     reports: list[RoundReport] = field(default_factory=list)
 
     def round_path(self, t: int) -> str:
-        return _complete_rounds(self.spark, self.store)[t]
+        return _complete_rounds(self.spark, self.folder)[t]
 
     def state(self, t: int | None = None) -> DataFrame:
         """The stored vertex state after round ``t`` (default: the last round)."""
@@ -189,16 +195,28 @@ def _mass_from(metrics: dict, mass_scale: int | None) -> float:
     return metrics["dangling"]
 
 
+def print_round(report: RoundReport) -> None:
+    """Print what a round measured: its rank total, the dangling mass going in, and the change."""
+    units = report.total_units
+    total = repr(report.total_mass) if units is None else (
+        f"{units / steps.FIXED_POINT_SCALE:.9f} ({units} units)")
+    change = "" if report.delta is None else f", change {report.delta!r}"
+    print(f"round {report.iteration}: total rank {total}, "
+          f"dangling mass in {report.dangling_mass!r}{change}")
+
+
 def _prepare(spark, store, edges, vertices, initial, n, split_links, mass_scale, alpha):
-    """Write the pair table, round 0 (and the vertex and link tables where needed); return the
-    run metadata.
+    """Write the pair table, round 0 (and the vertex and link tables where needed) into a new
+    folder of ``store``; return the run metadata, which names that folder.
 
     The edges are reduced once to ``(src, dst, links)`` pairs; everything else is derived from
     that stored table, so the (possibly expensive) edge plan runs a single time.
     """
-    edges = edges.select("src", "dst")
-    graph.link_pairs(edges).write.parquet(f"{store}/pairs")
-    pairs = spark.read.parquet(f"{store}/pairs")
+    attempt = uuid.uuid4().hex[:8]
+    name = f"run-{attempt}"
+    folder = f"{store}/{name}"
+    graph.link_pairs(edges).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
     degrees = pairs.groupBy(F.col("src").alias("id")).agg(
         F.sum("links").alias("out_degree"),
         F.sum(F.when(F.col("dst").isNull(), F.col("links")).otherwise(0)).alias("null_links"),
@@ -214,13 +232,12 @@ def _prepare(spark, store, edges, vertices, initial, n, split_links, mass_scale,
             F.lit(1),
         ).cast("int").alias("buckets"),
     ).withColumn("buckets", F.greatest(F.lit(1), F.col("buckets")))
-    attempt = uuid.uuid4().hex[:8]
-    round0 = f"{store}/{_round_name(0, attempt)}"
+    round0 = f"{folder}/{_round_name(0, attempt)}"
     shape = {"n": F.count(F.lit(1)), "max_buckets": F.max("buckets")}
     if initial is None and n is None:
         # The uniform start needs N first: store the vertex table, then round 0 from it.
-        found = _observed_write(topo, f"{store}/vertices", shape)
-        topo = spark.read.parquet(f"{store}/vertices")
+        found = _observed_write(topo, f"{folder}/vertices", shape)
+        topo = spark.read.parquet(f"{folder}/vertices")
         start = topo.withColumn("rank", F.lit(1.0 / found["n"] if found["n"] else 0.0))
         metrics = _observed_write(start, round0, _state_metrics(mass_scale, False))
     else:
@@ -245,22 +262,20 @@ def _prepare(spark, store, edges, vertices, initial, n, split_links, mass_scale,
             F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("salt"),
             "dst",
             "links",
-        ).write.parquet(f"{store}/links")
-        links_path = f"{store}/links"
-    else:
-        links_path = f"{store}/pairs"
+        ).write.parquet(f"{folder}/links")
 
     meta = {
+        "folder": name,
         "n": n,
         "vertex_count": count,
         "salted": salted,
-        "links": links_path,
+        "links": "links" if salted else "pairs",
         "alpha": alpha,
         "mass_scale": mass_scale,
         "start_total": metrics["total"],
     }
     write_text_file(spark, f"{store}/_run.json", json.dumps(meta))
-    log.info("prepared %d vertices (N=%d) in %s", count, n, store)
+    log.info("prepared %d vertices (N=%d) in %s", count, n, folder)
     return meta, metrics
 
 
@@ -281,6 +296,8 @@ def rank_pages(
 ) -> RankRun:
     """Rank the vertices of ``edges`` (``src, dst``; null ``dst`` leaves the graph).
 
+    A row of ``edges`` is one link, or as many as its optional column ``links`` says.
+
     :param iterations: rounds to run (the maximum when ``tolerance`` is given); 0 returns the start.
     :param vertices: optional table with column ``id``; the vertex set is these ids plus all
         non-null edge endpoints.
@@ -293,7 +310,8 @@ def rank_pages(
     :param store: folder for the run's tables (default: a new folder under the work folder).
     :param resume: continue the run stored in ``store`` after its last complete round.
     :param split_links: distinct targets per salt bucket for very large out-link lists.
-    :param partitions: partitions of the persisted link table (default: shuffle partitions).
+    :param partitions: partitions of the persisted link table (default: by its
+        stored size, and the session's shuffle partitions at least).
     :param on_round: called with each :class:`RoundReport` as soon as its round is stored.
     """
     if iterations < 0:
@@ -304,15 +322,15 @@ def rank_pages(
         raise ValueError("split_links must be >= 1")
     spark = edges.sparkSession
     store = store.rstrip("/") if store else new_folder(spark, "rank")
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    done = _complete_rounds(spark, store) if resume else {}
-    done = {number: path for number, path in done.items() if number <= iterations}
-    if done and path_exists(spark, f"{store}/_run.json"):
+    known = path_exists(spark, f"{store}/_run.json")
+    if known and not resume:
+        raise FileExistsError(f"{store} holds a run: resume it or name another store")
+    if known:
         meta = json.loads(read_text_file(spark, f"{store}/_run.json"))
         if meta["alpha"] != alpha or meta["mass_scale"] != mass_scale:
             raise ValueError("stored run used other alpha or mass_scale")
-        last = max(done)
+        done = _complete_rounds(spark, f"{store}/{meta['folder']}")
+        last = max(number for number in done if number <= iterations)
         metrics = spark.read.parquet(done[last]).agg(
             *[e.alias(k) for k, e in _state_metrics(mass_scale, False).items()]
         ).first().asDict()
@@ -324,14 +342,21 @@ def rank_pages(
         last = 0
     n_value, salted = int(meta["n"]), bool(meta["salted"])
     mass = _mass_from(metrics, mass_scale)
-    run = RankRun(spark, store, n_value, last)
+    folder = f"{store}/{meta['folder']}"
+    run = RankRun(spark, store, folder, n_value, last)
     if last >= iterations:
         return run
 
     keys = ["src", "salt"] if salted else ["src"]
-    links = spark.read.parquet(meta["links"]).where(F.col("dst").isNotNull())
-    links = links.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
-    prev_path = _complete_rounds(spark, store)[last]
+    links_path = f"{folder}/{meta['links']}"
+    partitions = partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        math.ceil(folder_bytes(spark, links_path) / LINK_TASK_BYTES),
+    )
+    links = spark.read.parquet(links_path).where(F.col("dst").isNotNull())
+    links = links.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    links = links.persist(StorageLevel.MEMORY_AND_DISK)
+    prev_path = run.round_path(last)
     state_schema = spark.read.parquet(prev_path).schema
     teleport = steps.teleport(n_value, alpha)
     attempt = uuid.uuid4().hex[:8]
@@ -354,7 +379,7 @@ def rank_pages(
                 round_sql.format(prev=view(prev, "state"), links=links_view),
                 args={"teleport": teleport, "alpha": float(alpha), "spread": spread},
             )
-            prev_path = f"{store}/{_round_name(t, attempt)}"
+            prev_path = f"{folder}/{_round_name(t, attempt)}"
             found = _observed_write(new, prev_path, metric_exprs, drop=("prev_rank",))
             report = RoundReport(
                 iteration=t,

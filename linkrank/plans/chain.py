@@ -21,7 +21,6 @@ from linkrank.sources import generate, textio
 
 CLUSTER_K = 10_000
 CLUSTER_ROUNDS = 10
-CLUSTER_PARTITIONS = 20
 
 
 def rank_chain(spark: SparkSession, k: int, iterations: int, alpha: float = ALPHA,
@@ -45,7 +44,7 @@ def chain_rank_job(spark: SparkSession, k: int, iterations: int,
 
 def chain_rank_cached_job(spark: SparkSession, k: int = CLUSTER_K,
                           iterations: int = CLUSTER_ROUNDS,
-                          partitions: int = CLUSTER_PARTITIONS) -> DataFrame:
+                          partitions: int | None = None) -> DataFrame:
     """The large chain workload; prints and returns a one-row run summary.
 
     The link table stays persisted (memory, then disk) and partitioned across rounds; each

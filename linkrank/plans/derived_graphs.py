@@ -19,10 +19,11 @@ ROUNDS = 10
 
 
 def host_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(src, dst)`` host links: one per distinct link whose source page has a host.
+    """``(src, dst, links)``: links of host ``src`` to one target page, whose host is ``dst``.
 
-    ``dst`` is the host of the target page, or null when the target is unknown or has no host.
-    Links inside one host become self-links and count.
+    ``dst`` is null when the target is unknown or has no host. Links inside one host become
+    self-links and count. Links are counted per host and target before the targets' hosts are looked
+    up, so a page that very many links point to costs one row per host.
     """
     hosts = page_hosts(spark, tables_dir)
     edges = web.web_edges(spark, tables_dir)
@@ -30,8 +31,9 @@ def host_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     dst_host = hosts.select(F.col("id").alias("dst"), F.col("host").alias("dst_host"))
     return (
         edges.join(src_host, "src")
+        .groupBy("src_host", "dst").agg(F.count(F.lit(1)).alias("links"))
         .join(dst_host, "dst", "left")
-        .select(F.col("src_host").alias("src"), F.col("dst_host").alias("dst"))
+        .select(F.col("src_host").alias("src"), F.col("dst_host").alias("dst"), "links")
     )
 
 

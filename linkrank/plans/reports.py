@@ -1,7 +1,8 @@
 """Reports over the final web ranks: top pages, hosts, fetch status and saved earlier runs.
 
-All reports start from the ranks of the standard 10-round run (:func:`linkrank.plans.web.rank_web`)
-and join them to the page and host tables. A page's host is the lower-cased ``host_name`` of the
+All reports take stored ranks ``(id, rank)``, such as the result of
+:func:`linkrank.plans.web.web_rank_job`, and rank the graph themselves (10 rounds) only without them.
+They join the ranks to the page and host tables. A page's host is the lower-cased ``host_name`` of the
 ``host_id`` on its current page row, so hosts registered twice in different letter case are one.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql.window import Window
 from linkrank.functions.status import status_class
 from linkrank.operators import steps
 from linkrank.plans import web
+from linkrank.session import new_folder
 from linkrank.sources import tables
 
 TOP_PAGES = 100
@@ -22,25 +24,32 @@ HOST_SALTS = 64
 """Sub-groups per host for the per-host top list, so one huge host is sorted by many tasks."""
 
 
-def _ranks(spark, tables_dir) -> DataFrame:
-    return web.rank_web(spark, tables_dir).ranks
+def _ranks(spark, tables_dir, ranks: DataFrame | None) -> DataFrame:
+    return web.rank_web(spark, tables_dir).ranks if ranks is None else ranks.select("id", "rank")
+
+
+def _latest(spark, tables_dir, *columns: str) -> DataFrame:
+    """``(id, *columns)`` of each page's current row, reading only these columns."""
+    pages = tables.web_pages(spark, tables_dir, {"page_id", "fetched_at", *columns})
+    return web.latest_pages(pages, columns).withColumnRenamed("page_id", "id")
 
 
 def page_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, host)`` for pages whose current row names a known host (lower-cased name)."""
-    latest = web.web_pages_latest(spark, tables_dir).select(F.col("page_id").alias("id"), "host_id")
+    latest = _latest(spark, tables_dir, "host_id")
     hosts = tables.web_hosts(spark, tables_dir).select(
         "host_id", F.lower("host_name").alias("host")
     )
     return latest.join(hosts, "host_id").select("id", "host")
 
 
-def top_ranked_pages(spark: SparkSession, tables_dir: str, k: int = TOP_PAGES) -> DataFrame:
+def top_ranked_pages(spark: SparkSession, tables_dir: str, k: int = TOP_PAGES,
+                     ranks: DataFrame | None = None) -> DataFrame:
     """``(position, id, rank, url, host_name)`` for the ``k`` highest-ranked pages."""
-    top = web.top_by_rank(_ranks(spark, tables_dir), k)
-    latest = web.web_pages_latest(spark, tables_dir).select(
-        F.col("page_id").alias("id"), "url", "host_id"
-    )
+    top = web.top_by_rank(_ranks(spark, tables_dir, ranks), k)
+    pages = tables.web_pages(spark, tables_dir, ["page_id", "fetched_at", "url", "host_id"])
+    pages = pages.join(top.select(F.col("id").alias("page_id")), "page_id", "left_semi")
+    latest = web.latest_pages(pages, ("url", "host_id")).withColumnRenamed("page_id", "id")
     hosts = tables.web_hosts(spark, tables_dir)
     return (
         top.join(latest, "id", "left")
@@ -49,9 +58,10 @@ def top_ranked_pages(spark: SparkSession, tables_dir: str, k: int = TOP_PAGES) -
     )
 
 
-def host_rank_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def host_rank_totals(spark: SparkSession, tables_dir: str,
+                     ranks: DataFrame | None = None) -> DataFrame:
     """``(host, pages, rank_total)``; pages without a known host form the row with null host."""
-    ranked = _ranks(spark, tables_dir).join(page_hosts(spark, tables_dir), "id", "left")
+    ranked = _ranks(spark, tables_dir, ranks).join(page_hosts(spark, tables_dir), "id", "left")
     return ranked.groupBy("host").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_total")
     )
@@ -73,20 +83,20 @@ def top_per_group(df: DataFrame, group: str, k: int, salts: int = HOST_SALTS) ->
     ).where(F.col("position") <= k).drop("salt", "pos")
 
 
-def host_top_pages(spark: SparkSession, tables_dir: str, k: int = TOP_PER_HOST) -> DataFrame:
+def host_top_pages(spark: SparkSession, tables_dir: str, k: int = TOP_PER_HOST,
+                   ranks: DataFrame | None = None) -> DataFrame:
     """``(host, position, id, rank)``: each host's ``k`` highest-ranked pages."""
-    ranked = _ranks(spark, tables_dir).join(page_hosts(spark, tables_dir), "id")
+    ranked = _ranks(spark, tables_dir, ranks).join(page_hosts(spark, tables_dir), "id")
     return top_per_group(ranked, "host", k).select(
         "host", F.col("position").cast("int"), "id", "rank"
     )
 
 
-def rank_by_fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_by_fetch_status(spark: SparkSession, tables_dir: str,
+                         ranks: DataFrame | None = None) -> DataFrame:
     """``(status_class, pages, rank_total)``: where the rank sits by fetch outcome."""
-    latest = web.web_pages_latest(spark, tables_dir).select(
-        F.col("page_id").alias("id"), "fetched_at", "http_status", F.lit(True).alias("declared")
-    )
-    ranked = _ranks(spark, tables_dir).join(latest, "id", "left")
+    latest = _latest(spark, tables_dir, "fetched_at", "http_status").withColumn("declared", F.lit(True))
+    ranked = _ranks(spark, tables_dir, ranks).join(latest, "id", "left")
     cls = status_class(
         F.coalesce("declared", F.lit(False)), F.col("fetched_at"), F.col("http_status")
     )
@@ -101,13 +111,14 @@ def prior_ranks_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_change_vs_prior(spark: SparkSession, tables_dir: str,
-                         run_id: str = "rk-2026-12-08") -> DataFrame:
+                         run_id: str = "rk-2026-12-08",
+                         ranks: DataFrame | None = None) -> DataFrame:
     """``(id, new_rank, prior_rank, change)`` for every vertex against a saved run."""
     prior = prior_ranks_latest(spark, tables_dir).where(F.col("run_id") == run_id).select(
         F.col("page_id").alias("id"), F.col("rank").alias("prior_rank")
     )
     return (
-        _ranks(spark, tables_dir)
+        _ranks(spark, tables_dir, ranks)
         .withColumnRenamed("rank", "new_rank")
         .join(prior, "id", "left")
         .withColumn("change", F.col("new_rank") - F.col("prior_rank"))
@@ -151,3 +162,67 @@ def prior_rank_fixed_point_totals(spark: SparkSession, tables_dir: str) -> DataF
     return steps.fixed_point_mass(
         _saved_rounds(spark, tables_dir), "rank", by=["run_id", "iteration"]
     ).select("run_id", "iteration", "units", "total_mass")
+
+
+def host_rank_share_by_country(spark: SparkSession, tables_dir: str,
+                               ranks: DataFrame | None = None) -> DataFrame:
+    """``(country, pages, rank_share)``: how the rank is shared among the hosts' countries.
+
+    Pages without a row, a host or a known country form the row with a null country.
+    """
+    hosts = tables.web_hosts(spark, tables_dir, ("host_id", "country"))
+    countries = _latest(spark, tables_dir, "host_id").join(hosts, "host_id").select("id", "country")
+    return _ranks(spark, tables_dir, ranks).join(countries, "id", "left").groupBy("country").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_share")
+    )
+
+
+def mean_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """``(group, value, position)``: where each value stands within its group, from 1.
+
+    Equal values share the mean of their positions. The distinct values are sorted over many tasks;
+    each task counts its own, and adds what the tasks before it hold.
+    """
+    counts = rows.groupBy(group, value).count().repartitionByRange(group, value)
+    folder = new_folder(rows.sparkSession, "positions")
+    counts.withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    counts = rows.sparkSession.read.parquet(folder)
+    totals = counts.groupBy(group, "part").agg(F.sum("count").alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy(group).orderBy("part")) - F.col("total")
+    up_to = F.sum("count").over(Window.partitionBy(group, "part").orderBy(value))
+    return counts.withColumn("up_to", up_to).join(
+        totals.select(group, "part", earlier.alias("earlier")), [group, "part"]
+    ).select(group, value, (F.col("earlier") + F.col("up_to") - (F.col("count") - 1) / 2).alias("position"))
+
+
+def rank_stability_vs_prior(spark: SparkSession, tables_dir: str, k: int = TOP_PAGES,
+                            ranks: DataFrame | None = None) -> DataFrame:
+    """How far fresh ranks agree with the last round of every saved run.
+
+    Returns ``(run_id, iteration, common_pages, rank_correlation, top_overlap)``: Spearman's rank
+    correlation over the pages that both know (null where one side has a single value), and
+    how many pages are among the ``k`` highest of both. Fresh ranks count in multiples of the mean
+    rank, rounded to 6 decimals, so that rounding errors don't order equal pages.
+    """
+    ranks = _ranks(spark, tables_dir, ranks)
+    n = ranks.count()
+    fresh = ranks.select("id", F.round(F.col("rank") * n, 6).alias("score"))
+    saved = prior_ranks_latest(spark, tables_dir).select(
+        "run_id", "iteration", F.col("page_id").alias("id"), "rank")
+    both = saved.join(fresh, "id", "left")
+    runs = both.groupBy("run_id").agg(
+        F.max("iteration").alias("iteration"), F.count("score").alias("common_pages"))
+    common = both.where(F.col("score").isNotNull())
+    placed = (common
+              .join(mean_positions(common, "run_id", "score").withColumnRenamed("position", "a"),
+                    ["run_id", "score"])
+              .join(mean_positions(common, "run_id", "rank").withColumnRenamed("position", "b"),
+                    ["run_id", "rank"]))
+    agreement = placed.groupBy("run_id").agg(F.try_divide(
+        F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("rank_correlation"))
+    top = web.top_by_rank(fresh.withColumnRenamed("score", "rank"), k).select("id")
+    overlap = top_per_group(saved, "run_id", k).join(top, "id").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("top_overlap"))
+    return runs.join(agreement, "run_id", "left").join(overlap, "run_id", "left").select(
+        "run_id", "iteration", "common_pages", "rank_correlation",
+        F.coalesce("top_overlap", F.lit(0)).alias("top_overlap"))

@@ -12,14 +12,17 @@ The vertex set V is every declared page plus every page a link starts at or poin
 
 from __future__ import annotations
 
+import uuid
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linkrank import ALPHA
 from linkrank.operators import graph, steps
-from linkrank.operators.rank import RankRun, rank_pages
-from linkrank.session import is_complete, new_folder
+from linkrank.operators.rank import RankRun, print_round, rank_pages
+from linkrank.session import is_complete, list_children, new_folder, path_exists, write_text_file
 from linkrank.sources import tables
 
 ROUNDS = 10
@@ -30,17 +33,9 @@ CONVERGENCE_MAX_ROUNDS = 100
 # ---------------------------------------------------------------- graph tables
 
 
-def web_edges(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Edge table ``(link_id, src, dst, *extra)``: one row per distinct ``link_id``."""
-    cols = ("link_id", "src_id", "dst_id") + tuple(extra)
-    links = tables.page_links(spark, tables_dir, cols)
-    if not extra:
-        return graph.dedupe_links(links)
-    return links.groupBy("link_id").agg(
-        F.first("src_id").alias("src"),
-        F.first("dst_id").alias("dst"),
-        *[F.first(c).alias(c) for c in extra],
-    )
+def web_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge table ``(link_id, src, dst)``: one row per distinct ``link_id``."""
+    return graph.dedupe_links(tables.page_links(spark, tables_dir))
 
 
 def declared_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,22 +106,19 @@ def web_undeclared_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
+PAGE_COLUMNS = ("url", "host_id", "first_seen", "fetched_at", "http_status")
+
+
+def latest_pages(pages: DataFrame, columns: tuple[str, ...] = PAGE_COLUMNS) -> DataFrame:
     """One row per page: its latest fetch, or a never-fetched row when it has no fetch.
 
     A single aggregation: the maximum of a struct led by ``fetched_at`` picks the latest fetch,
-    and nulls sort lowest, so a never-fetched row only wins when nothing was fetched.
+    and nulls sort lowest, so a never-fetched row only wins when nothing was fetched. Only
+    ``fetched_at`` and the wanted ``columns`` are read.
     """
-    best = F.max(
-        F.struct("fetched_at", "http_status", "url", "host_id", "first_seen")
-    ).alias("best")
+    best = F.max(F.struct("fetched_at", *(c for c in columns if c != "fetched_at"))).alias("best")
     return pages.groupBy("page_id").agg(best).select(
-        "page_id",
-        F.col("best.url").alias("url"),
-        F.col("best.host_id").alias("host_id"),
-        F.col("best.first_seen").alias("first_seen"),
-        F.col("best.fetched_at").alias("fetched_at"),
-        F.col("best.http_status").alias("http_status"),
+        "page_id", *(F.col(f"best.{c}").alias(c) for c in columns)
     )
 
 
@@ -208,23 +200,42 @@ def web_rank_job(spark: SparkSession, tables_dir: str, output: str | None = None
 
     Writes the edge table, then ranks it; every finished round is stored under ``store`` so a
     stopped run resumes from its last round when called again with the same ``store``. The
-    dangling mass and rank total of each round go to the ``linkrank`` logger. The final
-    ``(id, rank)`` table is written to ``output`` and returned from there.
+    dangling mass and rank total of each round are printed. The final ``(id, rank)`` table is
+    written to ``output`` and returned from there; a finished run called again returns it as it is.
     """
     store = store or new_folder(spark, "web-rank")
-    edges_path = f"{store}/edge_table"
-    if not is_complete(spark, edges_path):
-        web_edges(spark, tables_dir).write.parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
+    edges = _stored_once(spark, f"{store}/edge_table", lambda: web_edges(spark, tables_dir))
     run = rank_pages(
         edges, rounds, vertices=declared_pages(spark, tables_dir),
-        store=f"{store}/rounds", resume=True,
+        store=f"{store}/rounds", resume=True, on_round=print_round,
     )
-    output = output or f"{store}/ranks"
-    run.ranks.write.parquet(output)
+    if output is None:
+        return _stored_once(spark, f"{store}/ranks-{rounds}", lambda: run.ranks)
+    claim = f"{store}/output-{rounds}-{zlib.crc32(output.encode()):08x}"
+    if not path_exists(spark, claim):
+        if path_exists(spark, output):
+            raise FileExistsError(f"{output} exists and is not the output of {store}")
+        write_text_file(spark, claim, output)
+    if not is_complete(spark, output):
+        if any(not name.startswith(("_", ".")) for name in list_children(spark, output)):
+            raise FileExistsError(f"{output} is half written: name another output")
+        run.ranks.write.mode("append").parquet(output)
     return spark.read.parquet(output)
 
 
+def _stored_once(spark: SparkSession, folder: str, table) -> DataFrame:
+    """The table an earlier call wrote under ``folder``, or else ``table()``, written there now.
+
+    Every attempt writes a folder of its own, so one that was stopped is not in the way.
+    """
+    for attempt in list_children(spark, folder):
+        if is_complete(spark, f"{folder}/{attempt}"):
+            return spark.read.parquet(f"{folder}/{attempt}")
+    path = f"{folder}/{uuid.uuid4().hex[:8]}"
+    table().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def web_rank_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round: N, dangling mass going in, rank total coming out."""
     return rank_web(spark, tables_dir).trace()
@@ -240,9 +251,9 @@ def web_rank_until_converged(spark: SparkSession, tables_dir: str,
                              max_rounds: int = CONVERGENCE_MAX_ROUNDS) -> DataFrame:
     """Rank until the total absolute change of a round drops below ``tolerance``.
 
-    Returns ``(id, rank, rounds)``; each round's change and dangling mass are logged.
+    Returns ``(id, rank, rounds)``; each round's change and dangling mass are printed.
     """
-    run = rank_web(spark, tables_dir, max_rounds, tolerance=tolerance)
+    run = rank_web(spark, tables_dir, max_rounds, tolerance=tolerance, on_round=print_round)
     return run.ranks.withColumn("rounds", F.lit(run.rounds))
 
 
@@ -262,10 +273,15 @@ def web_rank_convergence_trace(spark: SparkSession, tables_dir: str,
 
 
 def latest_prior(prior: DataFrame) -> DataFrame:
-    """Per run, the rows of its highest saved iteration; writer retries count once."""
+    """Per run, the rows of its highest saved iteration; writer retries count once.
+
+    The last iterations come as one map with an entry per run, so the saved ranks are filtered
+    where they are read and never gathered by run.
+    """
     top = prior.groupBy("run_id").agg(F.max("iteration").alias("iteration"))
+    last = top.agg(F.map_from_entries(F.collect_list(F.struct("run_id", "iteration")))).scalar()
     return (
-        prior.join(top, ["run_id", "iteration"])
+        prior.where(F.col("iteration") == F.try_element_at(last, F.col("run_id")))
         .groupBy("run_id", "page_id")
         .agg(
             F.first("iteration").alias("iteration"),
@@ -289,7 +305,8 @@ def web_rank_as_of(spark: SparkSession, tables_dir: str,
                    cutoff: str = "2026-12-01 00:00:00") -> DataFrame:
     """Rank the graph as it stood at ``cutoff`` (UTC): links found and pages seen before it."""
     at = F.lit(f"{cutoff} UTC").cast("timestamp")
-    edges = web_edges(spark, tables_dir, extra=("found_at",)).where(F.col("found_at") < at)
+    links = tables.page_links(spark, tables_dir, ("link_id", "src_id", "dst_id", "found_at"))
+    edges = graph.dedupe_links(links.where(F.col("found_at") < at))
     pages = tables.web_pages(spark, tables_dir, ["page_id", "first_seen"]).where(
         F.col("first_seen") < at
     )

@@ -57,14 +57,26 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    fs, hpath = _fs_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file (run metadata) through the Hadoop file system."""
+    """Write one small new UTF-8 file (run metadata) through the Hadoop file system.
+
+    It is written under another name first, so a file under ``path`` is always whole.
+    """
     fs, hpath = _fs_path(spark, path)
-    out = fs.create(hpath, True)
+    _, draft = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:8]}.draft")
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, hpath):
+        raise FileExistsError(path)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

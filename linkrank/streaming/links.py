@@ -31,11 +31,12 @@ DEFAULT_WATERMARK = "6 hours"
 
 
 def link_feed(spark: SparkSession, source: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = 1, recursive: bool = True) -> DataFrame:
+              max_files_per_trigger: int | None = None, recursive: bool = True) -> DataFrame:
     """Streaming DataFrame of the link feed under ``source``, checked against the schema.
 
     The files are read with the declared ``page_links`` schema; a row that breaks a promise of
-    the feed (null ``link_id``, ``src_id``, ``found_at`` or ``loaded_at``) fails its batch.
+    the feed (null ``link_id``, ``src_id``, ``found_at`` or ``loaded_at``) fails its batch. A batch
+    takes all new files, or at most ``max_files_per_trigger``.
     """
     reader = spark.readStream.schema(PAGE_LINKS)
     if file_glob:
@@ -62,14 +63,24 @@ def new_links(feed: DataFrame) -> DataFrame:
     )
 
 
-def _run(writer, checkpoint: str, trigger_once: bool = True):
-    writer = writer.option("checkpointLocation", checkpoint)
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if trigger_once:
-        query.awaitTermination()
-    return query
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(writer, checkpoint: str) -> None:
+    """Take in everything that is new, then stop.
+
+    State, such as the link ids seen so far, is kept in RocksDB, since Spark's default store holds
+    all of it in executor memory. The session's own setting is put back afterwards.
+    """
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
+    query.awaitTermination()
 
 
 def ingest_links(spark: SparkSession, source: str, edge_table: str, checkpoint: str,
@@ -84,20 +95,28 @@ def ingest_links(spark: SparkSession, source: str, edge_table: str, checkpoint:
 # ---------------------------------------------------------------- update logs
 
 
-def _batch_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
+MERGE_EVERY = 50
+"""Batches of an update log after which the current values are written as one table."""
+
+
+def _batch_writer(log_dir: str, key: str) -> Callable[[DataFrame, int], None]:
     attempt = uuid.uuid4().hex[:8]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{log_dir}/batch={batch_id:09d}/attempt={attempt}")
+        number = F.lit(batch_id).cast("long").alias("batch")
+        batch.select("*", number).write.parquet(f"{log_dir}/batch={batch_id:09d}/attempt={attempt}")
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            values = current_values(batch.sparkSession, log_dir, key, batch.schema)
+            values.select("*", number).write.parquet(f"{log_dir}/merged={batch_id:09d}/attempt={attempt}")
 
     return write
 
 
-def committed_batches(spark: SparkSession, log_dir: str) -> list[str]:
-    """One committed attempt folder per batch of an update log."""
+def committed_batches(spark: SparkSession, log_dir: str, kind: str = "batch", after: str = "") -> list[str]:
+    """One committed attempt folder per batch of an update log, of those named later than ``after``."""
     chosen = []
     for batch in list_children(spark, log_dir):
-        if not batch.startswith("batch="):
+        if not batch.startswith(f"{kind}=") or batch <= after:
             continue
         for attempt in list_children(spark, f"{log_dir}/{batch}"):
             path = f"{log_dir}/{batch}/{attempt}"
@@ -107,26 +126,25 @@ def committed_batches(spark: SparkSession, log_dir: str) -> list[str]:
     return chosen
 
 
-def current_values(spark: SparkSession, log_dir: str, key: str, schema: str) -> DataFrame:
-    """Latest value of every key in an update log (the row from the highest batch)."""
-    paths = committed_batches(spark, log_dir)
+def current_values(spark: SparkSession, log_dir: str, key: str, schema) -> DataFrame:
+    """Latest value of every key in an update log (the row from the highest batch).
+
+    One scan reads the last merged table and the batches after it.
+    """
+    paths = committed_batches(spark, log_dir, "merged")[-1:]
+    after = paths[0].split("/merged=")[1].split("/")[0] if paths else ""
+    paths += committed_batches(spark, log_dir, after=f"batch={after}")
     if not paths:
         return spark.createDataFrame([], schema)
-    frames = [
-        spark.read.parquet(p).withColumn("batch", F.lit(int(p.split("batch=")[1].split("/")[0])))
-        for p in paths
-    ]
-    log = frames[0]
-    for frame in frames[1:]:
-        log = log.unionByName(frame)
+    log = spark.read.parquet(*paths)
     values = [c for c in log.columns if c not in (key, "batch")]
     latest = log.groupBy(key).agg(F.max_by(F.struct(*values), "batch").alias("v"))
     return latest.select(key, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def maintain_counts(stream: DataFrame, log_dir: str, checkpoint: str) -> None:
+def maintain_counts(stream: DataFrame, log_dir: str, checkpoint: str, key: str = "id") -> None:
     """Run an aggregating stream in update mode, logging each batch's changed rows."""
-    _run(stream.writeStream.outputMode("update").foreachBatch(_batch_writer(log_dir)), checkpoint)
+    _run(stream.writeStream.outputMode("update").foreachBatch(_batch_writer(log_dir, key)), checkpoint)
 
 
 def out_degree_stream(spark: SparkSession, source: str, workdir: str,

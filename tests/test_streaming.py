@@ -68,7 +68,8 @@ def test_hourly_counts_close_hours_and_drop_later_rows(spark, scratch):
     write_part(spark, feed, "p3", BATCH_3)
     write_part(spark, feed, "p4", [link(10, 60, 20, 0.2, 22)])
     got = {r["hour_start"]: r["links"]
-           for r in streams.hourly_link_discovery_stream(spark, feed, work, "2 hours").collect()}
+           for r in streams.hourly_link_discovery_stream(spark, feed, work, "2 hours",
+                                                                 max_files_per_trigger=1).collect()}
     # Late rows are judged against the watermark of the batch before (2.5 h - 2 h after the first
     # file, 10.5 h - 2 h after the second, ...): link 7 (found at 0.1 h, second file) still counts,
     # link 10 (found at 0.2 h, fourth file) is dropped, and the repeat of link 6 counts once.
