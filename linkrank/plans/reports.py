@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linkrank.functions.status import status_class
-from linkrank.operators import steps
+from linkrank.functions.urls import link_target_url, normalise_url
+from linkrank.operators import graph, steps
 from linkrank.plans import web
 from linkrank.session import new_folder
 from linkrank.sources import tables
@@ -43,6 +44,12 @@ def page_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.join(hosts, "host_id").select("id", "host")
 
 
+def page_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, country)`` for pages whose current row names a known host; the country may be null."""
+    hosts = tables.web_hosts(spark, tables_dir, ("host_id", "country"))
+    return _latest(spark, tables_dir, "host_id").join(hosts, "host_id").select("id", "country")
+
+
 def top_ranked_pages(spark: SparkSession, tables_dir: str, k: int = TOP_PAGES,
                      ranks: DataFrame | None = None) -> DataFrame:
     """``(position, id, rank, url, host_name)`` for the ``k`` highest-ranked pages."""
@@ -170,8 +177,7 @@ def host_rank_share_by_country(spark: SparkSession, tables_dir: str,
 
     Pages without a row, a host or a known country form the row with a null country.
     """
-    hosts = tables.web_hosts(spark, tables_dir, ("host_id", "country"))
-    countries = _latest(spark, tables_dir, "host_id").join(hosts, "host_id").select("id", "country")
+    countries = page_countries(spark, tables_dir)
     return _ranks(spark, tables_dir, ranks).join(countries, "id", "left").groupBy("country").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_share")
     )
@@ -226,3 +232,50 @@ def rank_stability_vs_prior(spark: SparkSession, tables_dir: str, k: int = TOP_P
     return runs.join(agreement, "run_id", "left").join(overlap, "run_id", "left").select(
         "run_id", "iteration", "common_pages", "rank_correlation",
         F.coalesce("top_overlap", F.lit(0)).alias("top_overlap"))
+
+
+def host_rank_flow(spark: SparkSession, tables_dir: str, ranks: DataFrame | None = None) -> DataFrame:
+    """``(src_host, dst_host, leaves, links, flow)``: the rank that hosts pass on over their links.
+
+    Every link carries an equal part of its page's rank. ``leaves`` marks rank that leaves the crawl:
+    over links without a known target, and all rank of pages without links. Links are summed per
+    host and target page before the targets' hosts are looked up, so a hub costs one row per host.
+    """
+    edges = web.web_edges(spark, tables_dir)
+    hosts = page_hosts(spark, tables_dir)
+    degrees = graph.out_degrees(edges).select("id", "out_degree")
+    sources = (_ranks(spark, tables_dir, ranks).join(degrees, "id", "left").join(hosts, "id", "left")
+               .select(F.col("id").alias("src"), F.col("host").alias("src_host"), "rank", "out_degree"))
+    part = (F.col("rank") / F.col("out_degree")).alias("flow")
+    sent = edges.join(sources, "src").select("src_host", "dst", F.lit(1).alias("links"), part)
+    unlinked = sources.where(F.col("out_degree").isNull()).select(
+        "src_host", F.lit(None).cast("bigint").alias("dst"), F.lit(0).alias("links"), F.col("rank").alias("flow"))
+    sums = F.sum("links").alias("links"), F.sum("flow").alias("flow")
+    by_page = sent.unionByName(unlinked).groupBy("src_host", "dst").agg(*sums)
+    targets = hosts.select(F.col("id").alias("dst"), F.col("host").alias("dst_host"))
+    return by_page.join(targets, "dst", "left").groupBy(
+        "src_host", "dst_host", F.col("dst").isNull().alias("leaves")).agg(*sums)
+
+
+def crawl_frontier_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                       ranks: DataFrame | None = None) -> DataFrame:
+    """Write the crawler's fetch queue: ``(id, url, rank)`` of pages never fetched, highest rank first.
+
+    A page without a row in the page table is fetched by the URL that most links to it carry, the
+    smallest of equals; without any web address among them its ``url`` is null.
+    """
+    pages = tables.web_pages(spark, tables_dir, ["page_id", "url", "fetched_at"])
+    known = pages.groupBy(F.col("page_id").alias("id")).agg(
+        F.min("url").alias("url"), F.max("fetched_at").alias("fetched_at"), F.lit(True).alias("known"))
+    links = tables.page_links(spark, tables_dir, ["link_id", "dst_id", "dst_url"])
+    named = links.where(F.col("dst_id").isNotNull() & F.col("dst_url").isNotNull()).groupBy("link_id").agg(
+        F.first("dst_id").alias("id"), F.first("dst_url").alias("dst_url"))
+    counts = named.groupBy("id", link_target_url(F.col("dst_url")).alias("target")).count()
+    targets = counts.where(F.col("target").isNotNull()).groupBy("id").agg(
+        F.min(F.struct(-F.col("count"), "target"))["target"].alias("target"))
+    waiting = _ranks(spark, tables_dir, ranks).join(known, "id", "left").where(F.col("fetched_at").isNull())
+    url = F.when(F.col("known"), normalise_url(F.col("url"))).otherwise(F.col("target"))
+    queue = waiting.join(targets, "id", "left").select("id", url.alias("url"), "rank")
+    output = output or new_folder(spark, "frontier")
+    queue.orderBy(F.desc("rank"), "id").write.parquet(output)
+    return spark.read.parquet(output)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linkrank import ALPHA
-from linkrank.operators import graph, steps
+from linkrank.operators import graph, regions, steps
 from linkrank.operators.rank import RankRun, print_round, rank_pages
 from linkrank.session import is_complete, list_children, new_folder, path_exists, write_text_file
 from linkrank.sources import tables
@@ -106,6 +106,16 @@ def web_undeclared_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def web_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, region)``: each page's place around the core in which rank circulates."""
+    edges = graph.link_pairs(web_edges(spark, tables_dir)).select("src", "dst")
+    folder = new_folder(spark, "bow-tie")
+    edges.write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    graph.vertex_set(links, declared_pages(spark, tables_dir)).select("id").write.parquet(f"{folder}/vertices")
+    return regions.bow_tie(links.where(F.col("dst").isNotNull()), spark.read.parquet(f"{folder}/vertices"))
+
+
 PAGE_COLUMNS = ("url", "host_id", "first_seen", "fetched_at", "http_status")
 
 
