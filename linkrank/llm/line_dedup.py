@@ -3,14 +3,13 @@
 Lines are compared as sets of words by Jaccard similarity. An exact set-similarity join finds the
 matches: the words of every line are ordered from rare to frequent, so two similar lines must share
 one of their first few words. Lines that do are checked by length, by the place of the shared word
-and by a 64-bit summary of the words, and the few pairs left are compared word by word.
+and by a 128-bit summary of the words, and the few pairs left are compared word by word.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from linkrank.llm.shared import discard, stored
 
@@ -21,6 +20,10 @@ FREQUENCY_BUCKETS = 1 << 20
 FEW_SHARERS = 64
 #: Bits of the filter that picks the lines to compare word by word.
 FILTER_BITS = 1 << 20
+#: Two longs that sum up a line's words, half of them each.
+SUMMARY = ("bits", "more_bits")
+#: What a line leaves at each of its first words.
+POSTED = ("number", "n", "place", *SUMMARY)
 
 
 def _bit(number: Column) -> Column:
@@ -64,28 +67,29 @@ def _least_shared(n: Column, m: Column, threshold: float) -> Column:
     return F.ceil((n + m) * (threshold / (1 + threshold)) - 1e-9)
 
 
-def _may_match(a: str, b: str, threshold: float) -> Column:
-    """Length, position and summary filters for two lines that share a word; none drops a match."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    needed = _least_shared(n, m, threshold)
-    reach = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place")) + F.least(F.col(f"{a}.place"), F.col(f"{b}.place"))
-    apart = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
-    return ((F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (reach >= needed)
-            & (apart <= n + m - 2 * needed))
+def _summary(words: str, half: int) -> Column:
+    """One bit for each of 64 groups of words: whether an odd number of the line's words are in it.
 
+    Only words whose seventh bit equals that of ``half`` count.
+    """
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: F.when(
+        word.bitwiseAND(64) == half, bits.bitwiseXOR(_bit(word))).otherwise(bits))
 
-def _matching(met: DataFrame, threshold: float) -> DataFrame:
-    """Numbers (later, earlier) of lines ``own`` and ``other`` that pass the filters, and how far apart they seem."""
-    later, earlier = F.col("own.number"), F.col("other.number")
-    apart = F.bit_count(F.col("own.bits").bitwiseXOR(F.col("other.bits")))
-    return met.where((earlier < later) & _may_match("own", "other", threshold)).select(
-        later.alias("later"), earlier.alias("earlier"), apart.alias("apart"))
 
+def _matching(lines: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Numbers (later, earlier) of lines that share a word and pass the filters, and how far apart they seem.
 
-def _meeting(lines: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a word and pass the filters."""
-    return _matching(lines.select("word", "own").join(
-        others.select("word", F.col("own").alias("other")), "word"), threshold)
+    The filters compare the summaries, the lengths and the places of the shared word; none drops a match.
+    """
+    met = lines.alias("own").join(others.alias("other"), F.col("own.word") == F.col("other.word"))
+    later, earlier = F.col("own.number"), F.col("other.number")
+    n, m, at, other_at = (F.col(c) for c in ("own.n", "other.n", "own.place", "other.place"))
+    needed = _least_shared(n, m, threshold)
+    reach = F.least(n - at, m - other_at) + F.least(at, other_at)
+    apart = sum(F.bit_count(F.col(f"own.{c}").bitwiseXOR(F.col(f"other.{c}"))) for c in SUMMARY)
+    close = ((earlier < later) & (apart <= n + m - 2 * needed)
+             & (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (reach >= needed))
+    return met.where(close).select(later.alias("later"), earlier.alias("earlier"), apart.alias("apart"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
@@ -97,12 +101,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: fl
             ids.groupBy(slot.alias("slot")).agg(F.bit_or(_bit(F.col("id"))).alias("bits")).collect()}
     table = F.split(F.lit(",".join(str(bits.get(k, 0)) for k in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
     wanted = F.get(table, slot).bitwiseAND(_bit(F.col("id"))) != 0
-    found = lines.where(wanted).join(ids, ["number", "id"]).select("number", "line")
-    both = (pairs.join(found.select(F.col("number").alias("later"), F.col("line").alias("a")), "later")
-            .join(found.select(F.col("number").alias("earlier"), F.col("line").alias("b")), "earlier"))
-    both = both.select("later", *(F.array_distinct(F.array_remove(F.split(c, " "), "")).alias(c) for c in "ab"))
-    shared = F.size(F.array_intersect("a", "b"))
-    similar = shared >= (F.size("a") + F.size("b") - shared) * threshold - 1e-9
+    words = F.array_distinct(F.transform(F.array_remove(F.split("line", " "), ""), lambda word: F.xxhash64(word)))
+    found = lines.where(wanted).join(ids, ["number", "id"]).select("number", words.alias("words"))
+    both = (pairs.join(found.select(F.col("number").alias("later"), F.col("words").alias("a")), "later")
+            .join(found.select(F.col("number").alias("earlier"), F.col("words").alias("b")), "earlier"))
+    similar = F.size(F.array_intersect("a", "b")) >= _least_shared(F.size("a"), F.size("b"), threshold)
     matched = stored(both.where(similar).select(F.col("later").alias("number")).distinct(), "line-matches")
     discard(ids)
     return matched
@@ -113,26 +116,26 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float =
     lines = _lines(docs, text)
     sets = lines.withColumn("classes", _frequency_classes(lines)).select("id", "number", _word_set("line", "classes").alias("words"))
     n = F.size("words")
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_bit(w)))
+    summary = [_summary("words", half).alias(c) for c, half in zip(SUMMARY, (0, 64))]
     prefix = F.slice("words", F.lit(1), (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
-    sets = sets.select("id", F.struct("number", n.alias("n"), bits.alias("bits"), prefix.alias("prefix")).alias("set"))
+    sets = sets.select("id", F.struct("number", n.alias("n"), *summary, prefix.alias("prefix")).alias("set"))
     sets = stored(sets.groupBy("id").agg(F.min("set").alias("set")).select("id", "set.*"), "line-sets")
 
-    posted = sets.select(F.posexplode("prefix").alias("place", "word"), "number", "n", "bits")
+    posted = sets.select(F.posexplode("prefix").alias("place", "word"), "number", "n", *SUMMARY).select("word", *POSTED)
     shared = stored(posted.groupBy("word").count().where(F.col("count") > FEW_SHARERS).select("word"), "line-words")
-    own = F.struct("number", "n", "bits", "place").alias("own")
-    few = posted.join(shared, "word", "left_anti").select("word", own)
+    few = posted.join(shared, "word", "left_anti")
+    many = stored(posted.join(shared, "word").select("word", *POSTED), "line-words")
     # Of many lines with the same word, each meets the earliest first. That settles large groups.
-    many = stored(posted.join(shared, "word").select("word", own, F.min(own).over(Window.partitionBy("word")).alias("other")),
-                  "line-words")
-    near = stored(_meeting(few, few, threshold).unionByName(_matching(many, threshold)).distinct(), "line-pairs")
+    earliest = many.groupBy("word").agg(F.min(F.struct(*POSTED)).alias("first")).select("word", "first.*")
+    near = stored(_matching(few, few, threshold).unionByName(
+        _matching(many, earliest, threshold)).distinct(), "line-pairs")
     # A line needs one match only: the most promising one is compared first.
     best = near.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"))
     settled = _verified(best, sets, lines, threshold)
     # The rest are compared with all earlier lines.
-    open_ = many.withColumn("number", F.col("own.number")).join(settled, "number", "left_anti")
+    open_ = many.join(settled, "number", "left_anti").select("word", *POSTED)
     rest = near.join(settled.withColumnRenamed("number", "later"), "later", "left_anti").unionByName(
-        _meeting(open_, many, threshold)).select("later", "earlier").distinct()
+        _matching(open_, many, threshold)).select("later", "earlier").distinct()
     rest = stored(rest, "line-pairs")
     matched = settled if rest.isEmpty() else settled.unionByName(_verified(rest, sets, lines, threshold)).distinct()
     discard(near, many, shared, rest)
@@ -153,11 +156,12 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", threshold: float
     files, since rows are told apart by their place in them.
     """
     gone = find_repeated_lines(docs, text, threshold).groupBy("row").agg(F.collect_set("at").alias("gone"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
     marked = rows.join(gone, "row", "left")
-    lines = F.split("text", "\n")
+    whole = F.col("doc")[text]
+    lines = F.split(whole, "\n")
     pick = F.filter(lines, lambda _, at: ~F.array_contains("gone", at))
     return marked.select(
-        "doc", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(pick, "\n")).alias("kept_text"),
+        "doc", F.when(F.col("gone").isNull(), whole).otherwise(F.array_join(pick, "\n")).alias("kept_text"),
         F.size(F.filter(lines, lambda line: F.trim(line) != "")).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
