@@ -18,7 +18,7 @@ THRESHOLD = 0.8
 FREQUENCY_BUCKETS = 1 << 20
 #: Lines that share a word are compared all with each other up to this many.
 FEW_SHARERS = 64
-#: Bits of the filter that picks the lines to compare word by word.
+#: Bits of the filters that keep rows without a partner out of joins.
 FILTER_BITS = 1 << 20
 #: Two longs that sum up a line's words, half of them each.
 SUMMARY = ("bits", "more_bits")
@@ -92,15 +92,20 @@ def _matching(lines: DataFrame, others: DataFrame, threshold: float) -> DataFram
     return met.where(close).select(later.alias("later"), earlier.alias("earlier"), apart.alias("apart"))
 
 
+def _may_hold(table: DataFrame, key: str) -> Column:
+    """False for most values of ``key`` that ``table`` lacks, by a filter of fixed size; true for all it has."""
+    slot = F.shiftrightunsigned(key, 6).bitwiseAND(FILTER_BITS // 64 - 1).cast("int")
+    bits = {r["slot"]: r["bits"] for r in
+            table.groupBy(slot.alias("slot")).agg(F.bit_or(_bit(F.col(key))).alias("bits")).collect()}
+    filled = F.split(F.lit(",".join(str(bits.get(k, 0)) for k in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
+    return F.get(filled, slot).bitwiseAND(_bit(F.col(key))) != 0
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """Numbers of later lines whose words match those of an earlier line of ``pairs`` (later, earlier)."""
     ends = pairs.select(F.explode(F.array("later", "earlier")).alias("number")).distinct()
     ids = stored(ends.join(sets.select("number", "id"), "number"), "line-ids")
-    slot = F.shiftrightunsigned("id", 6).bitwiseAND(FILTER_BITS // 64 - 1).cast("int")
-    bits = {r["slot"]: r["bits"] for r in
-            ids.groupBy(slot.alias("slot")).agg(F.bit_or(_bit(F.col("id"))).alias("bits")).collect()}
-    table = F.split(F.lit(",".join(str(bits.get(k, 0)) for k in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
-    wanted = F.get(table, slot).bitwiseAND(_bit(F.col("id"))) != 0
+    wanted = _may_hold(ids, "id")
     words = F.array_distinct(F.transform(F.array_remove(F.split("line", " "), ""), lambda word: F.xxhash64(word)))
     found = lines.where(wanted).join(ids, ["number", "id"]).select("number", words.alias("words"))
     both = (pairs.join(found.select(F.col("number").alias("later"), F.col("words").alias("a")), "later")
@@ -124,7 +129,7 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float =
     posted = sets.select(F.posexplode("prefix").alias("place", "word"), "number", "n", *SUMMARY).select("word", *POSTED)
     shared = stored(posted.groupBy("word").count().where(F.col("count") > FEW_SHARERS).select("word"), "line-words")
     few = posted.join(shared, "word", "left_anti")
-    many = stored(posted.join(shared, "word").select("word", *POSTED), "line-words")
+    many = stored(posted.where(_may_hold(shared, "word")).join(shared, "word").select("word", *POSTED), "line-words")
     # Of many lines with the same word, each meets the earliest first. That settles large groups.
     earliest = many.groupBy("word").agg(F.min(F.struct(*POSTED)).alias("first")).select("word", "first.*")
     near = stored(_matching(few, few, threshold).unionByName(
