@@ -2,98 +2,100 @@
 
 A neighbour of a neighbour is likely a neighbour. Starting from groups of vectors on the same side of
 random planes, each round compares all vectors that have a common neighbour and keeps the best links of
-each. A query then walks the graph greedily from its own vector: it looks at the neighbours of the
-best vectors seen so far until none of them is new.
+each, until hardly any link changes. A query then walks the graph greedily from its own vector: it looks
+at the neighbours of the best vectors seen so far until none of them is new.
 
-The graph works on vectors rounded to one byte a component; results are scored on the original ones.
+Both work on the original vectors in double precision, so near copies are told apart however close.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.shared import stored
+from linkrank.llm.shared import discard, stored
 
-#: Links kept per vector, and rounds of comparing neighbours of neighbours.
-LINKS, ROUNDS = 24, 4
+#: Links kept per vector.
+LINKS = 24
+#: The graph is finished when a round renews no more than this share of its links.
+SETTLED = 0.005
 #: Vectors compared at once; longer lists of neighbours are compared in parts.
 GROUP = 128
 #: New links that each vector takes from one group.
-OFFERS = 6
+OFFERS = 12
 #: Orders by random planes that start the graph.
 STARTS = 4
-#: Best vectors a query keeps, those it looks around each step, and steps.
-BEAM, STEP, STEPS = 160, 40, 7
-#: Candidates of a query that are scored on the original vectors, per result asked for.
+#: Best vectors a query keeps at least; in large tables it keeps the square root of their number.
+BEAM = 160
+#: Candidates of a query that are scored again at the end, per result asked for.
 RESCORED = 8
 
-_LINK = "a long, b long, near float"
-_WALK = pa.schema([("query", pa.int64()), ("code", pa.binary()), ("seen", pa.list_(pa.int64())),
-                   ("best", pa.list_(pa.int64())), ("near", pa.list_(pa.float32())),
-                   ("next", pa.list_(pa.int64())), ("past", pa.list_(pa.int64()))])
+_LINK = "a long, b long, near double, fresh boolean"
 
 
-def _unit(codes: list[bytes]) -> np.ndarray:
-    rows = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as rows of length 1."""
+    if not len(vectors):
+        return np.empty((0, 0))
+    rows = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    rows /= np.abs(rows).max(1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _code(vectors: pa.Array) -> pa.Array:
-    """Vectors with one byte a component."""
-    rows = [np.asarray(v.values, np.float64) for v in vectors]
-    return pa.array([np.rint(r / np.abs(r).max() * 127).astype(np.int8).tobytes() for r in rows], pa.binary())
-
-
-def _links(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(near, pa.float32())],
-                                      names=["a", "b", "near"])
-
-
-def _best_in_group(ids: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best_in_group(ids: np.ndarray, rows: np.ndarray, floors: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     near = rows @ rows.T
     np.fill_diagonal(near, -2)
     count = min(count, len(ids) - 1)
     best = np.argpartition(-near, count - 1, axis=1)[:, :count]
-    return np.repeat(ids, count), ids[best.ravel()], np.take_along_axis(near, best, 1).ravel()
+    near = np.take_along_axis(near, best, 1)
+    one, place = np.nonzero(near > floors[:, None])
+    return ids[one], ids[best[one, place]], near[one, place]
 
 
 def _compare(rows: DataFrame, by: str | None, count: int) -> DataFrame:
-    """The best ``count`` links of each vector inside its group: up to GROUP rows in a row with equal ``by``."""
+    """The best ``count`` links of each vector inside its group: up to GROUP rows in a row with equal ``by``.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, codes = None, [], []
-        found: list[tuple] = []
-
-        def ended() -> None:
-            if len(ids) > 1:
-                found.append(_best_in_group(np.array(ids), _unit(codes), count))
+    Links not above the vector's ``floor`` are left out.
+    """
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(groups: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+            found = [_best_in_group(*group, count) for group in groups if len(group[0]) > 1]
+            if found:
+                a, b, near = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(near), pa.array(np.ones(len(a), bool))],
+                                                 names=["a", "b", "near", "fresh"])
+
+        # The last group of a batch may go on in the next one.
+        rest = None
         for batch in batches:
-            groups = batch.column(by).to_pylist() if by else [0] * len(batch)
-            for at, one, code in zip(groups, batch.column("id").to_pylist(), batch.column("code").to_pylist()):
-                if at != group or len(ids) == GROUP:
-                    ended()
-                    group, ids, codes = at, [], []
-                    if len(found) >= 64:
-                        yield _links(*map(np.concatenate, zip(*found)))
-                        found = []
-                ids.append(one)
-                codes.append(code)
-        ended()
-        if found:
-            yield _links(*map(np.concatenate, zip(*found)))
+            if not len(batch):
+                continue
+            at = batch.column(by).to_numpy() if by else np.zeros(len(batch), np.int64)
+            own = (at, batch.column("id").to_numpy(), _unit(batch.column("code")), batch.column("floor").to_numpy())
+            if rest:
+                own = tuple(map(np.concatenate, zip(rest, own)))
+            place = np.arange(len(own[0]))
+            first = np.maximum.accumulate(np.where(np.diff(own[0], prepend=own[0][0] - 1) != 0, place, 0))
+            cuts = np.flatnonzero((place - first) % GROUP == 0)
+            groups = [tuple(column[start:end] for column in own[1:]) for start, end in zip(cuts, cuts[1:])]
+            rest = tuple(column[cuts[-1]:] for column in own)
+            yield from links(groups)
+        if rest:
+            yield from links([rest[1:]])
 
     return rows.mapInArrow(compare, _LINK)
 
 
 def _keep_best(links: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest different links of each vector."""
-    different = links.groupBy("a", "b").agg(F.max("near").alias("near"))
+    """The ``count`` nearest different links of each vector; ``fresh`` are those not known before."""
+    different = links.groupBy("a", "b").agg(F.max("near").alias("near"), F.min("fresh").alias("fresh"))
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
     return different.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
@@ -107,7 +109,7 @@ def _sides(seed: int) -> Callable:
 
     @F.arrow_udf("long")
     def sides(rows: pa.Array) -> pa.Array:
-        unit = _unit(rows.to_pylist())
+        unit = _unit(rows)
         planes = np.random.default_rng(seed).normal(size=(unit.shape[1], 24))
         return pa.array((unit @ planes > 0) @ (1 << np.arange(24)[::-1]), pa.int64())
 
@@ -118,47 +120,58 @@ def build_graph(codes: DataFrame) -> DataFrame:
     """Links (a, b, near) of every vector in ``codes`` (id, code) to its nearest ones."""
     links = None
     for start in range(STARTS):
-        placed = codes.withColumn("side", _sides(start)(F.col("code")))
+        placed = codes.withColumn("side", _sides(start)(F.col("code"))).withColumn("floor", F.lit(-2.0))
         near = _compare(placed.repartitionByRange("side", "id").sortWithinPartitions("side", "id"), None, LINKS // 2)
         links = near if links is None else links.unionByName(near)
     links = stored(_keep_best(links, LINKS), "graph")
-    for turn in range(ROUNDS):
-        around = _both_ways(links).join(codes.withColumnRenamed("id", "b"), "b").select("a", F.col("b").alias("id"), "code")
+    turn = 0
+    while True:
+        # A vector with all its links takes only nearer ones.
+        full = links.groupBy("a").agg(F.min("near").alias("floor"), F.count("*").alias("n")).where(F.col("n") == LINKS)
+        known = codes.join(full.select(F.col("a").alias("id"), "floor"), "id", "left").fillna(-2.0, ["floor"])
+        around = _both_ways(links).withColumnRenamed("b", "id").join(known, "id")
         # A random order deals a long list of neighbours into other parts each round.
         met = around.repartition("a").sortWithinPartitions("a", F.rand(turn))
-        links = stored(_keep_best(links.unionByName(_compare(met, "a", OFFERS)), LINKS), "graph")
-    return links
+        before = links.withColumn("fresh", F.lit(False))
+        renewed = stored(_keep_best(before.unionByName(_compare(met, "a", OFFERS)), LINKS), "graph")
+        discard(links)
+        links, turn = renewed, turn + 1
+        fresh, total = links.agg(F.count_if("fresh"), F.count("*")).first()
+        if fresh <= SETTLED * total:
+            return links
 
 
 def _walk(queries: DataFrame, links: DataFrame, codes: DataFrame, count: int) -> DataFrame:
     """The ``count`` best vectors that each query (id, code) finds, as (query, id)."""
     ways = stored(_both_ways(links), "graph")
-    state = queries.select(F.col("id").alias("query"), "code", F.array("id").alias("seen"),
-                           F.array("id").alias("best"), F.array(F.lit(-2.0).cast("float")).alias("near"),
-                           F.array("id").alias("next"), F.array("id").alias("past"))
-    shape = ("query long, code binary, seen array<long>, best array<long>, near array<float>, next array<long>, "
-             "past array<long>")
+    beam = max(BEAM, 2 * count, isqrt(codes.count()))
+    state = stored(queries.select(
+        F.col("id").alias("query"), "code", F.array("id").alias("seen"), F.array("id").alias("best"),
+        F.array(F.lit(-2.0)).alias("near"), F.array("id").alias("next"), F.array("id").alias("past")), "walk")
 
     def look(old: pa.Table, new: pa.Table) -> pa.Table:
-        row = old.to_pylist()[0]
-        seen, best, near = (np.array(row[c]) for c in ("seen", "best", "near"))
-        ids = new.column("id").to_numpy()
-        fresh = np.flatnonzero(~np.isin(ids, seen)) if len(ids) else np.empty(0, int)
-        if len(fresh):
-            found = _unit(new.column("code").take(pa.array(fresh)).to_pylist()) @ _unit([row["code"]])[0]
-            seen = np.concatenate([seen, ids[fresh]])
-            best, near = np.concatenate([best, ids[fresh]]), np.concatenate([near, found])
-        order = np.lexsort((best, -near))[:BEAM]
+        seen, best, near, past = (old.column(c)[0].values.to_numpy() for c in ("seen", "best", "near", "past"))
+        if len(new):
+            ids = new.column("id").to_numpy()
+            seen, best = np.concatenate([seen, ids]), np.concatenate([best, ids])
+            near = np.concatenate([near, _unit(new.column("code")) @ _unit(old.column("code"))[0]])
+        order = np.lexsort((best, -near))[:beam]
         best, near = best[order], near[order]
-        ahead = best[~np.isin(best, row["past"])][:STEP].tolist()
-        return pa.Table.from_pylist([{
-            "query": row["query"], "code": row["code"], "seen": seen.tolist(), "best": best.tolist(),
-            "near": near.tolist(), "next": ahead, "past": row["past"] + ahead}], _WALK)
-
-    for _ in range(STEPS):
+        ahead = best[~np.isin(best, past)][:beam // 4]
+        # What has left the best never comes back.
+        past = np.concatenate([past[np.isin(past, best)], ahead])
+        for name, values in (("seen", seen), ("best", best), ("near", near), ("next", ahead), ("past", past)):
+            place = old.schema.get_field_index(name)
+            old = old.set_column(place, name, pa.array([values], pa.list_(pa.float64() if name == "near" else pa.int64())))
+        return old
+
+    while not state.where(F.size("next") > 0).isEmpty():
         ahead = state.select(F.col("query").alias("by"), F.explode("next").alias("a"))
-        around = ahead.join(ways, "a").select("by", F.col("b").alias("id")).distinct().join(codes, "id")
-        state = stored(state.groupBy("query").cogroup(around.groupBy("by")).applyInArrow(look, shape), "walk")
+        seen = state.select(F.col("query").alias("by"), F.explode("seen").alias("id"))
+        new = ahead.join(ways, "a").select("by", F.col("b").alias("id")).distinct().join(seen, ["by", "id"], "left_anti")
+        looked = stored(state.groupBy("query").cogroup(new.join(codes, "id").groupBy("by")).applyInArrow(look, state.schema), "walk")
+        discard(state)
+        state = looked
     return state.select("query", F.explode(F.slice("best", 1, count + 1)).alias("id")).where("query != id")
 
 
@@ -182,8 +195,7 @@ def nearest(vectors: DataFrame, is_query: Callable, count: int, key: str = "vec_
     same = Window.partitionBy("vector")
     rows = stored(rows.select("id", "vector", F.min("id").over(same).alias("node"),
                               F.row_number().over(same.orderBy("id")).alias("copy")), "vectors")
-    to_code = F.arrow_udf(_code, "binary")
-    codes = stored(rows.where("id = node").select("id", to_code(F.col("vector")).alias("code")), "codes")
+    codes = stored(rows.where("id = node").select("id", F.col("vector").alias("code")), "codes")
     links = build_graph(codes)
 
     asked = rows.where(is_query(F.col("id")))

@@ -214,6 +214,16 @@ def test_nearest_vectors_are_found(spark):
     assert neighbours.nearest(table.limit(0), lambda k: k % 50 == 0, 5).count() == 0
 
 
+def test_walk_goes_on_until_nothing_is_new(spark):
+    # A line of vectors that leads, one link after another, from the far side to the query's own side.
+    angles = [0.0] + [np.pi - 0.1 * k for k in range(1, 31)]
+    codes = spark.createDataFrame([(k, [float(np.cos(x)), float(np.sin(x))]) for k, x in enumerate(angles)],
+                                  "id long, code array<double>")
+    links = spark.createDataFrame([(k, k + 1) for k in range(30)], "a long, b long")
+    found = neighbours._walk(codes.where("id = 0"), links, codes, 3).collect()
+    assert {r["id"] for r in found} >= {30, 29, 28}
+
+
 def test_digest_of_texts_is_stable():
     own = next(jaccard_join.shingle_sets(["a b c d e f"]))
     assert len(own) == 2 and jaccard_join.set_key(own) == int.from_bytes(
