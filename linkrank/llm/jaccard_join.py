@@ -5,8 +5,10 @@ first meet in regions by keys that similar sets share: each key joins three mini
 two sets at the threshold one in 10^11 pairs shares none of the 48 keys. Inside a region the join is
 exact. A pivot's distances to all others are measured once, and by the triangle inequality only
 documents whose distances to the pivot differ by no more than the threshold can match. A region too
-large for one task is first divided the same way: documents near its pivot are dealt into parts,
-those on the boundary are copied to every part, and the rest form a region with a pivot of its own.
+large for one task is first divided the same way: documents near its pivot and those on the boundary
+are dealt into parts, every part of one kind meets every part of the other, and the rest form a region
+with a pivot of its own. Where a pivot has hardly any documents near it, as among texts that share a
+template, all parts of the region meet each other.
 """
 
 from __future__ import annotations
@@ -125,12 +127,15 @@ def _divide(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None
 
     ``members`` has columns region, name, n and text.
     """
-    links = None
+    links = ready = None
+    parts = lambda size: F.ceil(size * 2 / limit).cast("long")
     while True:
         sizes = members.groupBy("region").agg(F.sum("n").alias("total"), F.min("name").alias("pivot"))
         large = sizes.where(F.col("total") > limit)
+        small = members.join(large.select("region"), "region", "left_anti")
+        ready = small if ready is None else ready.unionByName(small)
         if large.isEmpty():
-            return members, links
+            return ready, links
         pivots = large.join(members.select("region", F.col("name").alias("pivot"), F.col("text").alias("pivot_text")),
                             ["region", "pivot"])
 
@@ -156,17 +161,27 @@ def _divide(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None
             measure, "region long, name long, n long, text string, pivot long, total long, apart int"), "regions")
         inner = placed.where("apart = 0 and name != pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b"))
         links = inner if links is None else links.unionByName(inner)
-        # Inner documents are linked already. They go into parts only to meet those on the boundary.
-        edge = placed.where("apart = 1").groupBy("region").agg(F.sum("n").alias("edge"))
-        parts = F.ceil(F.col("total") * 2 / limit).cast("int")
-        inside = placed.where("apart = 0").join(edge, "region").select(
-            F.xxhash64("region", F.pmod(F.col("name"), parts)).alias("region"), "name", "n", "text")
-        boundary = placed.where("apart = 1").select(
-            F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.xxhash64(
-                "region", F.pmod(k.cast("long"), parts)))).alias("region"), "name", "n", "text")
-        outside = placed.where("apart > 0").select(F.xxhash64("region", F.lit(-1)).alias("region"), "name", "n", "text")
-        small = members.join(large.select("region"), "region", "left_anti")
-        members = stored(small.unionByName(inside).unionByName(boundary).unionByName(outside), "regions")
+        # Inner documents are linked already. They only have to meet those on the boundary.
+        size = lambda kind: F.sum(F.when(kind, F.col("n")).otherwise(0))
+        shares = placed.groupBy("region").agg(size(F.expr("apart = 0 and name != pivot")).alias("inner"),
+                                              size(F.col("apart") == 1).alias("edge"), size(F.col("apart") > 0).alias("outer"))
+        placed = placed.where("name != pivot").join(shares, "region")
+        inner, edge, outer = parts(F.col("inner")), parts(F.col("edge")), parts(F.col("outer"))
+        own = lambda count: F.pmod("name", count)
+        each = lambda count, cell: F.transform(F.sequence(F.lit(0).cast("long"), count - 1), cell)
+        across = placed.where("inner > 0 and edge > 0 and apart < 2").withColumn("cells", F.when(
+            F.col("apart") == 0, each(edge, lambda k: F.xxhash64("region", F.lit(0), own(inner), k))).otherwise(
+            each(inner, lambda k: F.xxhash64("region", F.lit(0), k, own(edge)))))
+        # A pivot that takes less than an eighth away would leave too many rounds to come.
+        stuck = (F.col("outer") > limit) & (F.col("outer") * 8 > F.col("total") * 7)
+        outside = placed.where("apart > 0")
+        paired = outside.where(stuck).withColumn("cells", F.filter(each(outer, lambda k: F.when(
+            k != own(outer), F.xxhash64("region", F.lit(1), F.least(k, own(outer)), F.greatest(k, own(outer))))),
+            lambda cell: cell.isNotNull()))
+        for met in (across, paired):
+            ready = ready.unionByName(met.select(F.explode("cells").alias("region"), "name", "n", "text"))
+        members = stored(outside.where(~stuck).select(
+            F.xxhash64("region", F.lit(-1)).alias("region"), "name", "n", "text"), "regions")
 
 
 def _region_links(members: DataFrame) -> DataFrame:

@@ -88,6 +88,20 @@ def test_near_duplicates_match_pairwise_comparison(docs, empty, texts):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_a_region_with_a_large_boundary(spark):
+    rng = random.Random(8)
+    template = [f"t{k}" for k in range(100)]
+    # Made-up pages on one template: similarity 0.6 to each other, and each third has a near copy.
+    pages = [template + [f"p{k}w{w}" for w in range(30)] for k in range(24)]
+    copies = [(k, page[:-1] + [f"c{copy}"]) for k, page in enumerate(pages) if k % 3 == 0 for copy in range(1 + k)]
+    rows = [(k, " ".join(page), k) for k, page in enumerate(pages)]
+    rows += [(100 + at, " ".join(page), k) for at, (k, page) in enumerate(copies)]
+    rng.shuffle(rows)
+    table = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(table, limit=1000).collect()}
+    assert got == {key: group for key, _, group in rows}
+
+
 def test_contamination_matches_a_scan(spark, docs, empty, texts):
     long = next(t for t in texts[40:60] if t and len(t.split()) > 60).split()
     items = [(1, " ".join(long[5:25])), (2, "One"), (3, None), (None, " ".join(long[30:42])), (1, " ".join(long[5:25])), (4, "..")]
