@@ -121,7 +121,9 @@ def build_graph(codes: DataFrame) -> DataFrame:
     links = None
     for start in range(STARTS):
         placed = codes.withColumn("side", _sides(start)(F.col("code"))).withColumn("floor", F.lit(-2.0))
-        near = _compare(placed.repartitionByRange("side", "id").sortWithinPartitions("side", "id"), None, LINKS // 2)
+        # Near copies lie on the same sides; another order each time links all of them.
+        order = ["side", F.xxhash64("id", F.lit(start)), "id"]
+        near = _compare(placed.repartitionByRange(*order).sortWithinPartitions(*order), None, LINKS // 2)
         links = near if links is None else links.unionByName(near)
     links = stored(_keep_best(links, LINKS), "graph")
     turn = 0

@@ -238,6 +238,19 @@ def test_walk_goes_on_until_nothing_is_new(spark):
     assert {r["id"] for r in found} >= {30, 29, 28}
 
 
+def test_nearest_among_many_near_copies(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=16) + 1e-5 * rng.normal(size=(400, 16))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest(table, lambda k: k % 50 == 0, 5).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query in range(0, 400, 50):
+        far = ((unit - unit[query]) ** 2).sum(1)
+        hits += len(set(np.argsort(far)[1:6].tolist()) & {r["vec_id"] for r in rows if r["query_id"] == query})
+    assert hits >= 0.9 * 40
+
+
 def test_digest_of_texts_is_stable():
     own = next(jaccard_join.shingle_sets(["a b c d e f"]))
     assert len(own) == 2 and jaccard_join.set_key(own) == int.from_bytes(
