@@ -113,7 +113,7 @@ def compress(tokens: np.ndarray, doc_ids: np.ndarray, token_starts: np.ndarray)
     final[token_starts[1:] - 1] = True
     rules = [np.empty((0, 2), np.uint32)]
     made, limit = 0, None
-    while len(symbols) > 1 and (limit is None or limit > MIN_USES):
+    while len(symbols) > 1:
         pair = symbols[:-1] << np.uint64(32) | symbols[1:]
         bucket = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
         inside = ~final[:-1]
@@ -122,10 +122,22 @@ def compress(tokens: np.ndarray, doc_ids: np.ndarray, token_starts: np.ndarray)
         ours = inside & (of[bucket] == pair)
         uses = np.bincount(bucket[ours], minlength=1 << _BUCKET_BITS)
         limit = max(MIN_USES, int(uses.max() if limit is None else min(limit, uses.max())) // 32)
+        if limit == MIN_USES and uses.max() < limit:
+            # Frequent pairs may still hide behind others in their buckets.
+            full = np.bincount(bucket[inside], minlength=1 << _BUCKET_BITS) >= limit
+            hidden, counts = np.unique(pair[inside & full[bucket]], return_counts=True)
+            hidden = hidden[counts >= limit]
+            if not len(hidden):
+                break
+            of[((hidden * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)] = hidden
+            ours = inside & (of[bucket] == pair)
+            uses = np.bincount(bucket[ours], minlength=1 << _BUCKET_BITS)
         taken = uses >= limit
         at = np.flatnonzero(ours & taken[bucket])
-        if first_rule + made + int(taken.sum()) > MOST_SYMBOLS or not len(at):
+        if not len(at):
             continue
+        if first_rule + made + int(taken.sum()) > MOST_SYMBOLS:
+            break
         # Neighbouring hits overlap: take every second one of a run.
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - run) % 2 == 0]

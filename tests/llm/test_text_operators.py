@@ -178,6 +178,15 @@ def test_grammar_decodes_any_span():
         assert (grammar.tokens(doc, start, stop) == tokens[cuts[doc]:cuts[doc + 1]][start:stop]).all()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 30_000, 4000)
+    tokens = np.concatenate([passage, rng.integers(0, 30_000, 50)] * 20).astype(np.uint32)
+    symbols = repair.compress(tokens, np.arange(1), np.array([0, len(tokens)])).symbols.astype(np.uint64)
+    pairs, uses = np.unique(symbols[:-1] << np.uint64(32) | symbols[1:], return_counts=True)
+    assert uses.max() < repair.MIN_USES
+
+
 def test_shards_are_even_and_without_gaps(docs, empty, texts, monkeypatch):
     monkeypatch.setattr(sharding, "BUCKET_BYTES", 20_000)
     rows = sharding.shuffle_into_shards(docs, 7).select("doc.n", "shard", "slot").collect()
