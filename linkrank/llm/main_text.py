@@ -37,10 +37,12 @@ SIBLING_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skip", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "skip", "never", "named", "score", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, skip: bool):
+    def __init__(self, tag: str, parent: Element | None, skip: bool, never: bool = False, named: int | None = None):
         self.tag, self.parent, self.skip = tag, parent, skip
+        # Whether it is skipped whatever its name, and its number among elements skipped by name.
+        self.never, self.named = never, named
         self.score = 0.0
         self.chars = self.linked = 0
 
@@ -55,10 +57,18 @@ class Element:
 
 
 class PageTree(HTMLParser):
-    """Blocks of text of one page, each with the element that holds it."""
+    """Blocks of text of one page, each with the element that holds it.
 
-    def __init__(self, html: str):
+    Elements with a name of SKIPPED_NAMES are left out, but for those numbered in ``wrappers``.
+    """
+
+    def __init__(self, html: str, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.named = self.paragraphs = 0
+        self.within: dict[int, int] = {}
+        self.around_article: set[int] = set()
+        self.free_article = False
         self.root = self.at = Element("", None, False)
         self.blocks: list[tuple[Element, str]] = []
         self.text: list[str] = []
@@ -100,9 +110,14 @@ class PageTree(HTMLParser):
             self.end_block()
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        skip = self.at.skip or tag in SKIPPED or hidden or bool(
-            tag not in ("html", "body", "article", "main") and SKIPPED_NAMES.search(named))
-        self.at = Element(tag, self.at, skip)
+        never = self.at.never or tag in SKIPPED or hidden
+        number = None
+        if tag not in ("html", "body", "article", "main") and SKIPPED_NAMES.search(named):
+            number, self.named = self.named, self.named + 1
+        skip = self.at.skip or never or number is not None and number not in self.wrappers
+        self.at = Element(tag, self.at, skip, never, number)
+        if tag in ("article", "main") and not never:
+            self.around_article.update(e.named for e in self.at.ancestors() if e.named is not None)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -120,7 +135,24 @@ class PageTree(HTMLParser):
                     if element.tag in BLOCKS:
                         break
 
+    def count_paragraph(self, size: int) -> None:
+        around = list(self.at.ancestors())
+        if not self.at.never and any(e.tag == "p" for e in around):
+            self.paragraphs += size
+            named = [e.named for e in around if e.named is not None]
+            for number in named:
+                self.within[number] = self.within.get(number, 0) + size
+            self.free_article |= not named and any(e.tag == "article" for e in around)
+
+    def found_wrappers(self) -> frozenset[int]:
+        """Elements skipped by name that hold the article or most paragraph text, if no article is outside."""
+        if self.free_article:
+            return frozenset()
+        return frozenset(self.around_article | {k for k, size in self.within.items() if 2 * size > self.paragraphs})
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.count_paragraph(len(data.strip()))
         if not self.at.skip:
             self.text.append(data)
             for element in self.at.ancestors():
@@ -137,6 +169,8 @@ def extract_text(html: str | None) -> str:
     empty page, or one without text outside menus and the like, gives an empty text.
     """
     page = PageTree(html or "")
+    if wrappers := page.found_wrappers():
+        page = PageTree(html or "", wrappers)
     if not page.blocks:
         return ""
     for holder, text in page.blocks:

@@ -208,6 +208,15 @@ def test_main_text_keeps_the_article_only():
     assert main_text.extract_text("plain &eacute; text") == "plain é text"
 
 
+def test_main_text_inside_a_wrapper_named_like_a_sidebar():
+    story = "<p>A long story, told in full.</p><p>It goes on, and ends.</p>"
+    text = "A long story, told in full.\n\nIt goes on, and ends."
+    for page in (f'<div class="content-sidebar-wrap">{story}<div class="ad">Buy</div></div>',
+                 f'<main><div class="has-sidebar"><article>{story}</article></div></main>',
+                 f'<article>{story}</article><div class="comments"><article>{"<p>I, too, liked it.</p>" * 9}</article></div>'):
+        assert main_text.extract_text(page) == text
+
+
 def test_archives_round_trip(spark):
     pages = [(5, "http://a/ b", "same"), (2, None, "same"), (9, "http://c", None), (None, "u", ""), (7, "é\n", "own\r\n\r\n"),
              (2, "again", "same"), (8, "big", "x" * 200_000)]
