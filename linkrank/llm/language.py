@@ -92,10 +92,10 @@ class _Encoder:
         if len(ranked) == 1:
             return ranked[0], 1.0, False
         if sizes[ranked[0]] == sizes[ranked[1]]:
-            # Sizes are whole bytes, so short texts tie. Their tails, one per word, tell more.
-            parts = words[:BLOCK].split()[:64]
-            for k in range(1, len(parts)):
-                for name, more in self.sizes(b" ".join(parts[k:])).items():
+            # Sizes are whole bytes, so short texts tie. The tails of every 64 words, one per word, tell more.
+            parts = words.split()
+            for k in range(len(parts)):
+                for name, more in self.sizes(b" ".join(parts[k:k - k % 64 + 64])).items():
                     sizes[name] += more
             ranked = sorted(sizes, key=sizes.get)
         best, second = sizes[ranked[0]], sizes[ranked[1]]

@@ -146,6 +146,19 @@ def test_language_of_held_out_texts(spark, empty):
     assert language.classify_languages(empty, learnt).count() == 0
 
 
+def test_language_of_a_tied_text_is_told_by_all_its_words():
+    class Sizes(language._Encoder):
+        def __init__(self):
+            self.by_lang = {"aa": None, "bb": None}
+
+        def sizes(self, words):
+            # The whole text ties; only its last words tell the languages apart.
+            whole = len(words.split()) > 64
+            return {"aa": 1000, "bb": 1000 if whole else 1000 - 500 * words.count(b"last")}
+
+    assert Sizes().classify("word " * 200 + "last")[0] == "bb"
+
+
 def test_pieces_equal_the_library(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
