@@ -8,14 +8,30 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, jaccard_join, language, line_dedup, main_text, neighbours, pieces, sharding, token_files, warc
-from linkrank.llm.shared import read_columns, stored
+from linkrank.llm import (
+    conversations,
+    decontaminate,
+    jaccard_join,
+    language,
+    line_dedup,
+    main_text,
+    near_vectors,
+    neighbours,
+    pieces,
+    sharding,
+    token_files,
+    warc,
+    whitening,
+)
+from linkrank.llm.shared import is_sound, of_main_length, read_columns, stored
 from linkrank.session import new_folder
 
 SHARDS = 8
+COMPONENTS = 8
 
 
 def vocabulary(name: str) -> str:
@@ -102,3 +118,47 @@ def find_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth id, searched among all vectors."""
     vectors = read_columns(spark, tables_dir, "embeddings", "vec_id", "embedding")
     return neighbours.nearest(vectors, lambda vec_id: vec_id % 50 == 0, count=5)
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every vector along the eight strongest components, in standard deviations.
+
+    Entries become whole numbers first, so sums and ``deviation`` are exact.
+    """
+    vectors = read_columns(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = stored(of_main_length(vectors.where(is_sound("embedding")), "embedding").select("vec_id", whole.alias("x")), "vectors")
+    found = whitening.find_components(vectors, COMPONENTS, "x")
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    placed = stored(vectors.select("vec_id", "x", found.apply(F.col("x")).alias("whitened")), "whitened")
+    error = abs(whitening.covariance(placed, "whitened") - np.eye(len(found.variances))).max()
+    apart = F.zip_with("x", F.lit([int(s) for s in found.total]), lambda x, s: x * found.count - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, one: total + one * one)
+    return placed.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(found.explained.tolist()), F.col("place")).alias("explained"), F.lit(float(error)).alias("identity_error"))
+
+
+def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors whose cosine is at least 0.95, with the smallest id of each."""
+    vectors = read_columns(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    groups = near_vectors.link_near_vectors(vectors)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def repair_turns(turns: DataFrame, listed: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired text for every ``conv_id`` of ``listed``.
+
+    Conversations of which ``turns`` has none left have zeros, no edits and the digest of an empty text.
+    """
+    report, repaired = conversations.repair_conversations(turns)
+    line = F.concat("role", F.lit(":"), "text").alias("line")
+    digests = conversations.digest_in_order(repaired.select("conv_id", "place", line), "conv_id", "place", "line")
+    same = lambda table: listed["conv_id"].eqNullSafe(table["conv_id"])
+    listed = listed.select("conv_id").distinct()
+    found = listed.join(report, same(report), "left").join(digests, same(digests), "left")
+    numbers = [F.coalesce(report[c], F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select(listed["conv_id"], *numbers, F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.session import delete_own, new_folder
@@ -53,3 +56,23 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
 def lower_ascii(text):
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def is_sound(vector: str) -> Column:
+    """Whether a vector is there and all its components are finite numbers."""
+    number = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.col(vector).isNotNull() & (F.size(vector) > 0) & F.coalesce(number, F.lit(False))
+
+
+def of_main_length(rows: DataFrame, vector: str) -> DataFrame:
+    """Rows whose vector has the most frequent length, the smaller one of a tie."""
+    size = F.size(vector)
+    common = rows.groupBy(size.alias("size")).count().orderBy(F.desc("count"), "size").first()
+    return rows.where(size == common["size"]) if common else rows
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    if not len(vectors):
+        return np.empty((0, 0))
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
