@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.shared import lower_ascii
+from linkrank.llm.shared import keep_splits, lower_ascii
 
 WINDOW = 10
 #: Up to this many different windows, hash set and texts travel with the plan (about 5 MB). With more,
@@ -108,6 +108,7 @@ def _hits_by_set(rows: DataFrame, windows: DataFrame) -> DataFrame:
 
 def _hits_by_join(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Column ``hits`` for any number of windows."""
+    keep_splits(rows.sparkSession)
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     spots = []
     placed = rows.select("row", "words")
@@ -140,7 +141,9 @@ def find_benchmark_text(docs: DataFrame, windows: DataFrame, text: str = "text",
     else:
         rows = rows.withColumn("hits", F.array().cast("array<struct<at:int,size:int,window:string>>"))
     inside = F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1)))
-    return rows.select("doc", "n_words", F.size(F.array_distinct(inside)).cast("long").alias("n_hit"), "hits")
+    found = F.struct("n_words", F.size(F.array_distinct(inside)).cast("long").alias("n_hit"), "hits")
+    # A filter on the counts would repeat the whole search in the scan; it can't pass a generator.
+    return rows.select("doc", F.inline_outer(F.array(found)))
 
 
 def items_hit(found: DataFrame, windows: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.shared import discard, stored
+from linkrank.llm.shared import discard, keep_splits, stored
 
 THRESHOLD = 0.8
 #: Word frequencies are kept in this many hash buckets, whatever the vocabulary.
@@ -118,6 +118,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: fl
 
 def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Places (``row``, ``at``) of lines that repeat or nearly repeat an earlier line."""
+    keep_splits(docs.sparkSession)
     lines = _lines(docs, text)
     sets = lines.withColumn("classes", _frequency_classes(lines)).select("id", "number", _word_set("line", "classes").alias("words"))
     n = F.size("words")

@@ -169,8 +169,9 @@ def _walk(queries: DataFrame, links: DataFrame, codes: DataFrame, count: int) ->
 
     while not state.where(F.size("next") > 0).isEmpty():
         ahead = state.select(F.col("query").alias("by"), F.explode("next").alias("a"))
-        seen = state.select(F.col("query").alias("by"), F.explode("seen").alias("id"))
-        new = ahead.join(ways, "a").select("by", F.col("b").alias("id")).distinct().join(seen, ["by", "id"], "left_anti")
+        around = ahead.join(ways, "a").groupBy("by").agg(F.collect_set("b").alias("around"))
+        new = around.join(state.select(F.col("query").alias("by"), "seen"), "by").select(
+            "by", F.explode(F.array_except("around", "seen")).alias("id"))
         looked = stored(state.groupBy("query").cogroup(new.join(codes, "id").groupBy("by")).applyInArrow(look, state.schema), "walk")
         discard(state)
         state = looked

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Words whose pieces a worker remembers; beyond this it starts afresh.
+#: Words whose pieces a worker remembers; those not met again for half as many new ones go.
 REMEMBERED_WORDS = 400_000
 
 # No piece holds a space after another character, so a text can be cut before such spaces.
@@ -36,6 +36,7 @@ class PieceEncoder(dict):
 
     def __init__(self, model_file: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.library = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(self.library.get_piece_size())
         self.bytes = {
@@ -121,8 +122,10 @@ class PieceEncoder(dict):
         return np.array(ids, "<i4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        packed = self.part(SPACE + word)
-        if len(self) >= REMEMBERED_WORDS:
+        packed = self.older.get(word) or self.part(SPACE + word)
+        if len(self) >= REMEMBERED_WORDS // 2:
+            # Words still in use come back from here.
+            self.older = dict(self)
             self.clear()
         if len(word) <= 64:
             self[word] = packed

@@ -43,6 +43,17 @@ def discard(*tables: DataFrame) -> None:
         delete_own(table.sparkSession, _written.pop(table))
 
 
+def keep_splits(spark: SparkSession) -> None:
+    """Have files cut into the same parts from now on, whatever executors come and go in this session.
+
+    Rows numbered by ``monotonically_increasing_id`` straight from files get the same numbers in every job
+    only then: by default Spark cuts files by the cores it has at that moment.
+    """
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.files.minPartitionNum", cores)
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder named by URI or absolute path, and the path inside it.
 

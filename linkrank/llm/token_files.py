@@ -123,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str,
 def read_token_files(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
     """Per document, from the files: key, tokens of all documents before it, own tokens and their CRC-32."""
     before = F.sum("n_tokens").over(Window.orderBy("part", "seq")) - F.col("n_tokens")
-    placed = files.select("path", before.alias("start")).repartition("path")
+    placed = files.select("path", before.alias("start")).repartition(max(1, files.count()), "path")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_store(folder)

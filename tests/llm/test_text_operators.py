@@ -286,3 +286,21 @@ def test_digest_of_texts_is_stable():
     own = next(jaccard_join.shingle_sets(["a b c d e f"]))
     assert len(own) == 2 and jaccard_join.set_key(own) == int.from_bytes(
         hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def test_results_hold_when_cores_come_and_go(spark, scratch):
+    """Files are cut by the cores there are; rows must keep their numbers between jobs all the same."""
+    rows = [(k, f"shared line number {k % 40} of this table\nown line {k} {k * k} {k * 7}", None, None, k) for k in range(4000)]
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(scratch)
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 2)
+        found = line_dedup.remove_repeated_lines(spark.read.parquet(scratch))
+        before = found.orderBy("doc.n").select("doc.n", "kept_text").collect()
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 7)
+        again = found.select("*").orderBy("doc.n").select("doc.n", "kept_text").collect()
+    finally:
+        for name in ("sql.leafNodeDefaultParallelism", "sql.files.openCostInBytes", "sql.files.minPartitionNum"):
+            spark.conf.unset(f"spark.{name}")
+    assert before == again and sum("shared" in r.kept_text for r in again) == 40
