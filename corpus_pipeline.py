@@ -16,7 +16,7 @@ from linkrank.llm.jobs import vocabulary
 from linkrank.llm.language import classify_languages, learn_dictionaries
 from linkrank.llm.line_dedup import remove_repeated_lines
 from linkrank.llm.pieces import encode_pieces
-from linkrank.llm.shared import read_columns, stored
+from linkrank.llm.shared import keep_splits, read_columns, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,6 +42,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the first in the table."""
+    keep_splits(spark)
     rows = docs.select(F.struct("*").alias("doc"), F.col("text"), F.monotonically_increasing_id().alias("row"))
     groups = near_duplicates(rows, key="row")
     first = groups.where("row = component_id").select("row")
