@@ -1,9 +1,9 @@
 """URL normalisation as built-in column expressions (no Python UDF, stays in generated code).
 
-A normalised URL is the stored text with surrounding white space removed, everything from the
-first ``#`` cut off, and the scheme and host (everything before the first ``/`` after ``://``)
-lower-cased. The path and query keep their case. URL variants that differ only in fragment,
-surrounding white space or scheme/host case therefore name the same page.
+A normalised URL is the stored text cut from the first ``#``, without surrounding white space, and
+with everything before the first ``/`` after ``://`` (the scheme and host) in lower case; without such
+a ``/`` that is all of it. The path and query keep their case. URL variants that differ only in
+fragment, surrounding white space or scheme/host case therefore name the same page.
 """
 
 from __future__ import annotations
@@ -12,18 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EDGE_SPACE = r"^\s+|\s+$"
-_AUTHORITY = r"(?s)^([^/]*?://[^/]*)(.*)$"
+_AUTHORITY = r"(?s)^(.*?://[^/]*)(/.*)$"
 
 
 def normalise_url(url: Column) -> Column:
     """Normalised form of ``url`` (null stays null)."""
-    trimmed = F.regexp_replace(url, _EDGE_SPACE, "")
-    no_fragment = F.substring_index(trimmed, "#", 1)
-    authority = F.regexp_extract(no_fragment, _AUTHORITY, 1)
-    rest = F.regexp_extract(no_fragment, _AUTHORITY, 2)
-    return F.when(authority != "", F.concat(F.lower(authority), rest)).otherwise(
-        no_fragment
-    )
+    whole = F.regexp_replace(F.substring_index(url, "#", 1), _EDGE_SPACE, "")
+    authority = F.regexp_extract(whole, _AUTHORITY, 1)
+    path = F.regexp_extract(whole, _AUTHORITY, 2)
+    return F.when(path != "", F.concat(F.lower(authority), path)).otherwise(F.lower(whole))
 
 
 def is_web_url(url: Column) -> Column:

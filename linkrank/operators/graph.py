@@ -145,26 +145,17 @@ def adjacency_edges(adjacency: DataFrame) -> DataFrame:
     return adjacency.select(F.col("id").alias("src"), F.explode(links).alias("dst"))
 
 
-def ranked_adjacency(vertices: DataFrame, edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Adjacency records ``(id, out_links, rank)`` for every vertex.
+def ranked_adjacency(state: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Adjacency records ``(id, out_links, rank)`` for every vertex of ``state`` (id, null_links, rank).
 
-    ``out_links`` holds one entry per edge, repeats kept, null entries for links out of the graph,
-    sorted ascending with nulls last; it is empty for a vertex without edges. The lists are built
-    per source after a shuffle on ``src``; a source's list is its own out-links, the size of one
-    adjacency record.
+    ``out_links`` holds one entry per link of ``pairs`` (see :func:`link_pairs`), repeats included,
+    sorted, with a null for every link out of the graph at the end; it is empty for a vertex without
+    links. Spark gathers each list after a shuffle on ``src``, where repeats still are one row.
     """
-    elem = edges.schema["dst"].dataType.simpleString()
-    lists = edges.groupBy(F.col("src").alias("id")).agg(
-        F.array_sort(F.collect_list("dst")).alias("linked"),
-        F.count_if(F.col("dst").isNull()).cast("int").alias("nulls"),
-    )
-    out_links = F.coalesce(
-        F.concat("linked", F.array_repeat(F.lit(None).cast(elem), F.col("nulls"))),
-        F.array().cast(f"array<{elem}>"),
-    )
-    return (
-        vertices.select("id")
-        .join(lists, "id", "left")
-        .join(ranks.select("id", "rank"), "id", "left")
-        .select("id", out_links.alias("out_links"), "rank")
-    )
+    elem = pairs.schema["dst"].dataType.simpleString()
+    lists = pairs.where(F.col("dst").isNotNull()).groupBy(F.col("src").alias("id")).agg(
+        F.array_sort(F.collect_list(F.struct("dst", "links"))).alias("linked"))
+    repeated = F.flatten(F.transform("linked", lambda x: F.array_repeat(x["dst"], x["links"].cast("int"))))
+    out_links = F.concat(F.coalesce(repeated, F.array().cast(f"array<{elem}>")),
+                         F.array_repeat(F.lit(None).cast(elem), F.col("null_links").cast("int")))
+    return state.join(lists, "id", "left").select("id", out_links.alias("out_links"), "rank")

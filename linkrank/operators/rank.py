@@ -139,6 +139,11 @@ class RankRun:
         """Final ``(id, rank)``."""
         return self.state().select("id", "rank")
 
+    def adjacency(self) -> DataFrame:
+        """``(id, out_links, rank)``: every vertex's links, from the run's stored pairs, and its final rank."""
+        pairs = self.spark.read.parquet(f"{self.folder}/pairs")
+        return graph.ranked_adjacency(self.state().select("id", "null_links", "rank"), pairs)
+
     def trace(self) -> DataFrame:
         """``(iteration, n_pages, dangling_mass, total_mass)`` per round run in this call."""
         rows = [(r.iteration, r.n_pages, r.dangling_mass, r.total_mass) for r in self.reports]

@@ -102,17 +102,6 @@ def dangling_mass(ranks: DataFrame, degrees: DataFrame) -> DataFrame:
     return joined.agg(F.coalesce(F.sum(term), F.lit(0.0)).alias("dangling_mass"))
 
 
-def spread_dangling(ranks: DataFrame, mass: float, n: int, alpha: float = ALPHA) -> DataFrame:
-    """Add ``alpha * D / N`` to every vertex, dangling ones included."""
-    spread = alpha * mass / n if n else 0.0
-    return ranks.withColumn("rank", F.col("rank") + F.lit(spread))
-
-
-def total_mass(ranks: DataFrame) -> DataFrame:
-    """One row ``total_mass``: the sum of all ranks (1 for a rank vector started at 1/N)."""
-    return ranks.agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_mass"))
-
-
 def fixed_units(value: Column, scale: int = FIXED_POINT_SCALE) -> Column:
     """``floor(value * scale)`` as a 64-bit integer."""
     return F.floor(value * F.lit(float(scale))).cast("bigint")

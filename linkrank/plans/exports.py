@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators import graph
-from linkrank.operators.rank import rank_pages
+from linkrank.operators import graph, steps
+from linkrank.operators.rank import print_round, rank_pages
 from linkrank.plans import web
 from linkrank.session import new_folder
-from linkrank.sources import textio
+from linkrank.sources import tables, textio
 
 
 def web_adjacency_export(spark: SparkSession, tables_dir: str,
@@ -23,10 +23,7 @@ def web_adjacency_export(spark: SparkSession, tables_dir: str,
     which the text format reserves for the dummy page.
     """
     output = output or new_folder(spark, "web-adjacency")
-    edges = web.web_edges(spark, tables_dir)
-    run = rank_pages(edges, web.ROUNDS, vertices=web.declared_pages(spark, tables_dir))
-    adjacency = graph.ranked_adjacency(run.state(0).select("id"), edges, run.ranks)
-    textio.write_adjacency(adjacency, output, sort_by_id=True)
+    textio.write_adjacency(web.rank_web(spark, tables_dir).adjacency(), output, sort_by_id=True)
     return textio.read_adjacency(spark, output).records
 
 
@@ -36,3 +33,18 @@ def web_rank_tuples_export(spark: SparkSession, tables_dir: str,
     output = output or new_folder(spark, "web-rank-tuples")
     textio.write_rank_tuples(web.rank_web(spark, tables_dir).ranks, output)
     return textio.read_rank_tuples(spark, output)
+
+
+def adjacency_rank_tuples_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                              rounds: int = web.ROUNDS) -> DataFrame:
+    """Rank the stored text graph from the uniform start and write ``(id,rank)`` lines.
+
+    Ranks in the text are ignored. The dummy page, which the text format uses for lost rank, is written as
+    ``(0,0.0)``, so every id that the text names has a line; a real page 0 fails the job. Each round's rank
+    total is printed. Returns the lines read back.
+    """
+    output = output or new_folder(spark, "adjacency-rank-tuples")
+    records = textio.parse_adjacency(tables.adjacency_text(spark, tables_dir)).records
+    run = rank_pages(graph.adjacency_edges(records), rounds, vertices=records.select("id"), on_round=print_round)
+    textio.write_rank_tuples(steps.with_dummy_page(run.ranks), output)
+    return textio.read_rank_tuples(spark, output)

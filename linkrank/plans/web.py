@@ -326,10 +326,7 @@ def web_rank_as_of(spark: SparkSession, tables_dir: str,
 
 def web_ranked_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, out_links, rank)`` for every vertex after the 10-round run."""
-    edges = web_edges(spark, tables_dir)
-    run = rank_pages(edges, ROUNDS, vertices=declared_pages(spark, tables_dir))
-    vertices = run.state(0).select("id")
-    return graph.ranked_adjacency(vertices, edges, run.ranks)
+    return rank_web(spark, tables_dir).adjacency()
 
 
 def top_by_rank(ranks: DataFrame, k: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linkrank.plans import adjacency_jobs, chain
+from linkrank.plans import adjacency_jobs, chain, exports
 from linkrank.session import write_text_file
 from linkrank.sources import tables, textio
 from tests.oracle import assert_matches, duck, reference_sql
@@ -14,7 +14,13 @@ def test_snapshots_hold_every_round(spark, sf0001, scratch):
     snaps = f"{scratch}/snaps"
     got = adjacency_jobs.adjacency_rank_snapshots(spark, sf0001, snaps)
     assert_matches(got, duck(sf0001), reference_sql("adjacency_rank_snapshots"))
-    assert sorted(adjacency_jobs.complete_snapshots(spark, snaps)) == [0, 1, 2, 3, 4, 5]
+    complete = adjacency_jobs.complete_snapshots(spark, snaps)
+    assert sorted(complete) == [0, 1, 2, 3, 4, 5]
+    # Link lists are stored once; a round adds only its ranks.
+    assert all(spark.read.parquet(path).columns == ["id", "rank"] for path in complete.values())
+    last = {r["id"]: (r["out_links"], r["rank"]) for r in adjacency_jobs.read_snapshots(spark, snaps).where("iteration = 5").collect()}
+    job = {r["id"]: (r["out_links"], r["rank"]) for r in adjacency_jobs.adjacency_rank_job(spark, sf0001).collect()}
+    assert {k: v[0] for k, v in last.items()} == {k: v[0] for k, v in job.items()}
 
 
 def test_restart_from_last_complete_round_equals_uninterrupted_run(spark, sf0001, scratch):
@@ -53,3 +59,25 @@ def test_chain_rank_job_adds_dummy_page(spark, scratch):
     rows = chain.chain_rank_job(spark, 100, 3, output=scratch).collect()
     assert len(rows) == 10_001
     assert {r["rank"] for r in rows if r["id"] == 0} == {0.0}
+
+
+def test_rank_tuples_of_a_text_graph(spark, scratch):
+    lines = [(1, "1,[2,0,2],0.5 2,[3],7"), (2, "3,[],1e-3\t4,[4],0.1"), (3, " ")]
+    spark.createDataFrame(lines, "line_id long, value string").write.parquet(f"{scratch}/adjacency_text.parquet")
+    links = {1: [2, None, 2], 2: [3], 3: [None], 4: [4]}
+    ranks = dict.fromkeys(links, 0.25)
+    for _ in range(10):
+        inflow = dict.fromkeys([*links, None], 0.0)
+        for page, targets in links.items():
+            for target in targets:
+                inflow[target] += ranks[page] / len(targets)
+        ranks = {page: 0.15 / 4 + 0.85 * (inflow[page] + inflow[None] / 4) for page in links}
+    rows = exports.adjacency_rank_tuples_job(spark, scratch).collect()
+    assert {r["id"]: r["rank"] for r in rows} == pytest.approx(ranks | {0: 0.0}, abs=1e-12)
+    assert len(rows) == 5
+
+
+def test_rank_tuples_reject_a_real_page_zero(spark, scratch):
+    spark.createDataFrame([(1, "0,[2],0.5")], "line_id long, value string").write.parquet(f"{scratch}/adjacency_text.parquet")
+    with pytest.raises(Exception, match="reserved"):
+        exports.adjacency_rank_tuples_job(spark, scratch)

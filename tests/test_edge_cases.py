@@ -11,10 +11,18 @@ from linkrank.operators.steps import with_dummy_page
 from linkrank.plans.sketches import hot_targets
 
 
-def test_urls_with_line_breaks_and_late_schemes_stay(spark):
-    rows = spark.createDataFrame([("http://Ex.com/a\nB",), ("/go?to=http://X.com",), ("HTTP://A.b/C#d",)], "url string")
-    assert [r[0] for r in rows.select(normalise_url(F.col("url"))).collect()] == [
-        "http://ex.com/a\nB", "/go?to=http://X.com", "http://a.b/C"]
+def test_urls_are_cut_trimmed_and_lowered_up_to_the_path(spark):
+    cases = {
+        "http://Ex.com/a\nB": "http://ex.com/a\nB",
+        "HTTP://A.b/C#d": "http://a.b/C",
+        " https://A.example/x\t#ash": "https://a.example/x",
+        "HTTPS://A.Example?Q": "https://a.example?q",
+        "Mailto:Me": "mailto:me",
+        "/Go?to=http://X.com/Y": "/go?to=http://x.com/Y",
+        "#top": "",
+    }
+    rows = spark.createDataFrame([(url,) for url in cases], "url string")
+    assert [r[0] for r in rows.select(normalise_url(F.col("url"))).collect()] == list(cases.values())
 
 
 def test_dummy_page_rejects_a_real_page_zero(spark):
