@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linkrank import ALPHA
-from linkrank.operators import graph, regions, steps
+from linkrank.operators import graph, regions, steps, structure, updates
 from linkrank.operators.rank import RankRun, print_round, rank_pages
 from linkrank.session import is_complete, list_children, new_folder, path_exists, write_text_file
 from linkrank.sources import tables
@@ -108,12 +108,32 @@ def web_undeclared_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def web_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, region)``: each page's place around the core in which rank circulates."""
-    edges = graph.link_pairs(web_edges(spark, tables_dir)).select("src", "dst")
-    folder = new_folder(spark, "bow-tie")
-    edges.write.parquet(f"{folder}/links")
+    links, vertices = _stored_graph(spark, tables_dir, "bow-tie")
+    return regions.bow_tie(links.where(F.col("dst").isNotNull()), vertices)
+
+
+def _stored_graph(spark: SparkSession, tables_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """The web's distinct links ``(src, dst)`` and its vertices ``(id)``, written once to the work folder."""
+    folder = new_folder(spark, label)
+    graph.link_pairs(web_edges(spark, tables_dir)).select("src", "dst").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     graph.vertex_set(links, declared_pages(spark, tables_dir)).select("id").write.parquet(f"{folder}/vertices")
-    return regions.bow_tie(links.where(F.col("dst").isNotNull()), spark.read.parquet(f"{folder}/vertices"))
+    return links, spark.read.parquet(f"{folder}/vertices")
+
+
+def web_page_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, triangles, clustering)``: link triangles around each page, and how closely its neighbours are linked."""
+    return structure.triangles(*_stored_graph(spark, tables_dir, "web-triangles"))
+
+
+def web_page_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, neighbours, core)``: core numbers, which are high in dense knots of pages such as link farms."""
+    return structure.core_numbers(*_stored_graph(spark, tables_dir, "web-cores"))
+
+
+def web_harmonic_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, centrality)``: how close each page is to all pages from which links lead to it, estimated."""
+    return structure.harmonic_centrality(*_stored_graph(spark, tables_dir, "web-centrality"))
 
 
 PAGE_COLUMNS = ("url", "host_id", "first_seen", "fetched_at", "http_status")
@@ -324,6 +344,25 @@ def web_rank_as_of(spark: SparkSession, tables_dir: str,
     return run.ranks
 
 
+def web_rank_update_job(spark: SparkSession, tables_dir: str, cutoff: str = "2026-12-31 00:00:00",
+                        store: str | None = None) -> DataFrame:
+    """Bring long-run ranks up to date after the links loaded since ``cutoff`` (UTC): ``(id, old_rank, rank)``.
+
+    The graph as it was before ``cutoff`` is ranked first, unless ``store`` holds it already. The update
+    starts from those ranks and works only on pages whose rank is still off. It becomes the newest version in
+    ``store``. ``old_rank`` is null for pages new to the graph.
+    """
+    store = store or new_folder(spark, "rank-updates")
+    at = F.lit(f"{cutoff} UTC").cast("timestamp")
+    links = tables.page_links(spark, tables_dir, ("link_id", "src_id", "dst_id", "loaded_at"))
+    pages = tables.web_pages(spark, tables_dir, ["page_id", "first_seen"]).withColumnRenamed("page_id", "id")
+    if updates.newest_version(spark, store) is None:
+        updates.take_in(store, graph.dedupe_links(links.where(F.col("loaded_at") < at)), pages.where(F.col("first_seen") < at))
+    before = updates.long_run_ranks(spark, store).withColumnRenamed("rank", "old_rank")
+    after = updates.take_in(store, graph.dedupe_links(links.where(F.col("loaded_at") >= at)), pages)
+    return after.join(before, "id", "left").select("id", "old_rank", "rank")
+
+
 def web_ranked_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, out_links, rank)`` for every vertex after the 10-round run."""
     return rank_web(spark, tables_dir).adjacency()
