@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from linkrank.functions import fetches
 from linkrank.functions.status import status_class
 from linkrank.functions.urls import link_target_url, normalise_url
 from linkrank.operators import graph, steps
@@ -279,3 +280,20 @@ def crawl_frontier_job(spark: SparkSession, tables_dir: str, output: str | None
     output = output or new_folder(spark, "frontier")
     queue.orderBy(F.desc("rank"), "id").write.parquet(output)
     return spark.read.parquet(output)
+
+
+def link_target_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(link_id, id, found_at, fetched_at, http_status, failing_since)`` for every link to a page.
+
+    The last three tell what was known of the target when the link was found: its latest fetch by then and,
+    if that failed, since when it had been failing. They are null where it had not been fetched yet. Each
+    page's fetches travel as one list, so a page that very many links point to can be split over tasks.
+    """
+    pages = tables.web_pages(spark, tables_dir, ["page_id", "fetched_at", "http_status"])
+    known = fetches.failing_since(fetches.fetches(pages)).groupBy(F.col("page_id").alias("id")).agg(
+        F.array_sort(F.collect_list(F.struct("fetched_at", "http_status", "failing_since"))).alias("history"))
+    links = tables.page_links(spark, tables_dir, ("link_id", "dst_id", "found_at")).where(F.col("dst_id").isNotNull())
+    links = links.groupBy("link_id").agg(F.first("dst_id").alias("id"), F.first("found_at").alias("found_at"))
+    by_then = F.filter("history", lambda fetch: fetch["fetched_at"] <= F.col("found_at"))
+    return links.join(known, "id", "left").withColumn("last", F.try_element_at(by_then, F.lit(-1))).select(
+        "link_id", "id", "found_at", "last.fetched_at", "last.http_status", "last.failing_since")

@@ -9,9 +9,12 @@ checkpoints. A batch takes all files that are new; ``max_files_per_trigger`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.operators.rank import rank_pages
 from linkrank.plans import web
+from linkrank.sources import tables
+from linkrank.streaming import fetches
 from linkrank.streaming import links as stream
 
 
@@ -49,3 +52,17 @@ def web_rank_stream_refresh(spark: SparkSession, feed: str, tables_dir: str,
         return rank_pages(edges.select("src", "dst"), web.ROUNDS, vertices=declared).ranks
 
     return stream.rank_refresh_stream(spark, feed, pages, workdir, rank, **feed_options)
+
+
+def crawl_session_stream(spark: SparkSession, feed: str, tables_dir: str, workdir: str, **feed_options) -> DataFrame:
+    """``(host, started_at, ended_at, fetches, failed)``: crawl sessions, from a feed of ``web_pages`` rows.
+
+    A session is a run of fetches of one host with at most an hour between them.
+    """
+    hosts = tables.web_hosts(spark, tables_dir).select("host_id", F.lower("host_name").alias("host"))
+    return fetches.crawl_sessions(spark, feed, hosts, workdir, **feed_options)
+
+
+def link_fetch_match_stream(spark: SparkSession, link_feed: str, page_feed: str, workdir: str, **feed_options) -> DataFrame:
+    """``(link_id, id, found_at, fetched_at, http_status)``: each link with the next fetch of its target."""
+    return fetches.link_fetch_matches(spark, link_feed, page_feed, workdir, **feed_options)

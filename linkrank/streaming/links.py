@@ -23,6 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkrank.session import is_complete, list_children
 from linkrank.sources.tables import PAGE_LINKS
@@ -30,15 +31,14 @@ from linkrank.sources.tables import PAGE_LINKS
 DEFAULT_WATERMARK = "6 hours"
 
 
-def link_feed(spark: SparkSession, source: str, file_glob: str | None = None,
+def read_feed(spark: SparkSession, source: str, schema: StructType, file_glob: str | None = None,
               max_files_per_trigger: int | None = None, recursive: bool = True) -> DataFrame:
-    """Streaming DataFrame of the link feed under ``source``, checked against the schema.
+    """Streaming DataFrame of the Parquet files under ``source``, read with ``schema``.
 
-    The files are read with the declared ``page_links`` schema; a row that breaks a promise of
-    the feed (null ``link_id``, ``src_id``, ``found_at`` or ``loaded_at``) fails its batch. A batch
-    takes all new files, or at most ``max_files_per_trigger``.
+    A row with a null where the schema allows none fails its batch. A batch takes all new files, or at
+    most ``max_files_per_trigger``.
     """
-    reader = spark.readStream.schema(PAGE_LINKS)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -46,14 +46,18 @@ def link_feed(spark: SparkSession, source: str, file_glob: str | None = None,
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     stream = reader.parquet(source)
-    required = [f.name for f in PAGE_LINKS.fields if not f.nullable]
+    required = [f.name for f in schema.fields if not f.nullable]
     broken = F.lit(False)
     for name in required:
         broken = broken | F.col(name).isNull()
-    message = F.concat(F.lit("link feed row breaks the schema: "), F.to_json(F.struct(*required)))
-    return stream.withColumn(
-        "link_id", F.when(broken, F.raise_error(message)).otherwise(F.col("link_id"))
-    )
+    message = F.concat(F.lit("feed row breaks the schema: "), F.to_json(F.struct(*required)))
+    key = required[0]
+    return stream.withColumn(key, F.when(broken, F.raise_error(message)).otherwise(F.col(key)))
+
+
+def link_feed(spark: SparkSession, source: str, **feed_options) -> DataFrame:
+    """The feed of ``page_links`` rows; for the options see :func:`read_feed`."""
+    return read_feed(spark, source, PAGE_LINKS, **feed_options)
 
 
 def new_links(feed: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_once(writer, checkpoint: str) -> None:
     """Take in everything that is new, then stop.
 
     State, such as the link ids seen so far, is kept in RocksDB, since Spark's default store holds
@@ -87,7 +91,7 @@ def ingest_links(spark: SparkSession, source: str, edge_table: str, checkpoint:
                  **feed_options) -> DataFrame:
     """Append the feed's new links to the Parquet edge table; returns the table as a batch view."""
     links = new_links(link_feed(spark, source, **feed_options))
-    _run(links.writeStream.format("parquet").option("path", edge_table).outputMode("append"),
+    run_once(links.writeStream.format("parquet").option("path", edge_table).outputMode("append"),
          checkpoint)
     return spark.read.parquet(edge_table)
 
@@ -99,7 +103,7 @@ MERGE_EVERY = 50
 """Batches of an update log after which the current values are written as one table."""
 
 
-def _batch_writer(log_dir: str, key: str) -> Callable[[DataFrame, int], None]:
+def batch_writer(log_dir: str, key: str) -> Callable[[DataFrame, int], None]:
     attempt = uuid.uuid4().hex[:8]
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -144,7 +148,7 @@ def current_values(spark: SparkSession, log_dir: str, key: str, schema) -> DataF
 
 def maintain_counts(stream: DataFrame, log_dir: str, checkpoint: str, key: str = "id") -> None:
     """Run an aggregating stream in update mode, logging each batch's changed rows."""
-    _run(stream.writeStream.outputMode("update").foreachBatch(_batch_writer(log_dir, key)), checkpoint)
+    run_once(stream.writeStream.outputMode("update").foreachBatch(batch_writer(log_dir, key)), checkpoint)
 
 
 def out_degree_stream(spark: SparkSession, source: str, workdir: str,
@@ -204,7 +208,7 @@ def hourly_link_discovery(spark: SparkSession, source: str, output: str, checkpo
             F.col("hour.start").alias("hour_start"), F.col("hour.end").alias("hour_end"), "links"
         )
     )
-    _run(counts.writeStream.format("parquet").option("path", output).outputMode("append"),
+    run_once(counts.writeStream.format("parquet").option("path", output).outputMode("append"),
          checkpoint)
     return spark.read.parquet(output)
 
@@ -229,7 +233,7 @@ def rank_refresh_stream(spark: SparkSession, source: str, pages: DataFrame, work
         )
 
     links = new_links(link_feed(spark, source, **feed_options))
-    _run(links.writeStream.foreachBatch(refresh), f"{workdir}/_checkpoints/ranks")
+    run_once(links.writeStream.foreachBatch(refresh), f"{workdir}/_checkpoints/ranks")
     return current_rank_table(spark, workdir)
 
 

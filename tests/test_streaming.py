@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from linkrank.operators.rank import rank_pages
 from linkrank.plans import streams
-from linkrank.sources.tables import PAGE_LINKS
+from linkrank.sources.tables import PAGE_LINKS, WEB_HOSTS, WEB_PAGES
 from tests.oracle import assert_matches, duck, reference_sql
 
 T0 = dt.datetime(2026, 11, 1, 0, 0, 0)
@@ -120,3 +120,46 @@ def test_rank_function_is_the_batch_loop(spark):
     edges = spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long")
     ranks = {r["id"]: r["rank"] for r in rank_pages(edges, 3).ranks.collect()}
     assert ranks == pytest.approx({1: 0.5, 2: 0.5})
+
+
+def fetch(page, hour, status=200, host=1):
+    at = None if hour is None else T0 + dt.timedelta(hours=hour)
+    return (page, "http://a.example/", host, T0, at, status)
+
+
+def write_pages(spark, feed, name, rows):
+    spark.createDataFrame(rows, WEB_PAGES).coalesce(1).write.parquet(f"{feed}/{name}")
+
+
+def test_late_fetch_joins_two_sessions(spark, scratch):
+    feed, work = f"{scratch}/feed", f"{scratch}/work"
+    hosts = [(1, "A.example", None, T0), (2, "a.example", None, T0), (3, "b.example", None, T0)]
+    spark.createDataFrame(hosts, WEB_HOSTS).write.parquet(f"{scratch}/web_hosts.parquet")
+
+    def sessions():
+        found = streams.crawl_session_stream(spark, feed, scratch, work).collect()
+        hours = lambda at: (at - T0).total_seconds() / 3600
+        return sorted((r["host"], hours(r["started_at"]), hours(r["ended_at"]), r["fetches"], r["failed"]) for r in found)
+
+    write_pages(spark, feed, "p1", [fetch(1, 0), fetch(1, 0), fetch(2, 2, 500, 2), fetch(3, 9, None, 3), fetch(4, None), fetch(5, 2, 200, 77)])
+    assert sessions() == [("a.example", 0, 0, 1, 0), ("a.example", 2, 2, 1, 1), ("b.example", 9, 9, 1, 0)]
+    # Run again without new files, then with a repeat and a late fetch an hour from both.
+    assert len(sessions()) == 3
+    write_pages(spark, feed, "p2", [fetch(2, 2, 500, 2), fetch(7, 1, 404), fetch(8, 3.5)])
+    assert sessions() == [("a.example", 0, 2, 3, 2), ("a.example", 3.5, 3.5, 1, 0), ("b.example", 9, 9, 1, 0)]
+
+
+def test_links_are_matched_with_the_next_fetch_in_any_order(spark, scratch):
+    links, pages, work = f"{scratch}/links", f"{scratch}/pages", f"{scratch}/work"
+
+    def matches():
+        found = streams.link_fetch_match_stream(spark, links, pages, work).collect()
+        return {r["link_id"]: ((r["fetched_at"] - T0).total_seconds() / 3600, r["http_status"]) for r in found}
+
+    write_part(spark, links, "p1", [link(1, 10, 20, 1, 1), link(1, 10, 20, 1, 1), link(2, 10, 30, 1, 1), link(3, 10, None, 1, 1)])
+    write_pages(spark, pages, "p1", [fetch(20, 1), fetch(20, 9), fetch(30, 1 + 30 * 24, 404), fetch(40, 1 + 30 * 24 + 0.01)])
+    assert matches() == {1: (9, 200), 2: (721, 404)}
+    # An earlier fetch and a link to a page fetched long ago arrive late.
+    write_pages(spark, pages, "p2", [fetch(20, 5, 503), fetch(20, 9)])
+    write_part(spark, links, "p2", [link(4, 11, 20, 0, 50), link(5, 11, 40, 1, 50)])
+    assert matches() == {1: (5, 503), 2: (721, 404), 4: (1, 200)}
