@@ -2,8 +2,9 @@
 
 Lines are compared as sets of words by Jaccard similarity. An exact set-similarity join finds the
 matches: the words of every line are ordered from rare to frequent, so two similar lines must share
-one of their first few words. Lines that do are checked by length, by the place of the shared word
-and by a 128-bit summary of the words, and the few pairs left are compared word by word.
+one of their first few words. Where very many lines share a word, they must share a second one among
+the first few as well. Lines that do are checked by length, by the place of the shared word and by a
+128-bit summary of the words, and the few pairs left are compared word by word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ THRESHOLD = 0.8
 #: Word frequencies are kept in this many hash buckets, whatever the vocabulary.
 FREQUENCY_BUCKETS = 1 << 20
 #: Lines that share a word are compared all with each other up to this many.
-FEW_SHARERS = 64
+FEW_SHARERS = 600
 #: Bits of the filters that keep rows without a partner out of joins.
 FILTER_BITS = 1 << 20
 #: Two longs that sum up a line's words, half of them each.
@@ -62,6 +63,16 @@ def _word_set(line: str, classes: str) -> Column:
     return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(F.col(line), " "), ""), number)))
 
 
+def _first_words(n: Column, threshold: float) -> Column:
+    """How many of its rarest words a line of ``n`` words must show: similar lines share one of them."""
+    return (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")
+
+
+def _with_many_rows(posted: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` with more rows than lines are compared all with each other."""
+    return posted.groupBy(key).count().where(F.col("count") > FEW_SHARERS).select(key)
+
+
 def _least_shared(n: Column, m: Column, threshold: float) -> Column:
     """Words that sets of sizes ``n`` and ``m`` must share to be similar enough."""
     return F.ceil((n + m) * (threshold / (1 + threshold)) - 1e-9)
@@ -123,18 +134,26 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float =
     sets = lines.withColumn("classes", _frequency_classes(lines)).select("id", "number", _word_set("line", "classes").alias("words"))
     n = F.size("words")
     summary = [_summary("words", half).alias(c) for c, half in zip(SUMMARY, (0, 64))]
-    prefix = F.slice("words", F.lit(1), (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
+    prefix = F.slice("words", F.lit(1), _first_words(n, threshold) + 1)
     sets = sets.select("id", F.struct("number", n.alias("n"), *summary, prefix.alias("prefix")).alias("set"))
     sets = stored(sets.groupBy("id").agg(F.min("set").alias("set")).select("id", "set.*"), "line-sets")
 
-    posted = sets.select(F.posexplode("prefix").alias("place", "word"), "number", "n", *SUMMARY).select("word", *POSTED)
-    shared = stored(posted.groupBy("word").count().where(F.col("count") > FEW_SHARERS).select("word"), "line-words")
-    few = posted.join(shared, "word", "left_anti")
-    many = stored(posted.where(_may_hold(shared, "word")).join(shared, "word").select("word", *POSTED), "line-words")
+    first = F.slice("prefix", F.lit(1), _first_words(F.col("n"), threshold))
+    posted = sets.select(F.posexplode(first).alias("place", "word"), "number", "n", *SUMMARY, "prefix")
+    common = stored(_with_many_rows(posted, "word"), "line-words")
+    few = posted.join(common, "word", "left_anti").select("word", *POSTED)
+    # Similar lines share two of these words, but for lines of a single word.
+    later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
+    second = F.explode(F.when(F.size(later) > 0, later).otherwise(F.array(F.lit(0).cast("long")))).alias("second")
+    pairs = posted.join(common, "word").select("word", *POSTED, second).select(
+        F.xxhash64("word", "second").alias("word"), *POSTED)
+    shared = stored(_with_many_rows(pairs, "word"), "line-words")
+    paired = pairs.join(shared, "word", "left_anti")
+    many = stored(pairs.join(shared, "word").select("word", *POSTED), "line-words")
     # Of many lines with the same word, each meets the earliest first. That settles large groups.
     earliest = many.groupBy("word").agg(F.min(F.struct(*POSTED)).alias("first")).select("word", "first.*")
-    near = stored(_matching(few, few, threshold).unionByName(
-        _matching(many, earliest, threshold)).distinct(), "line-pairs")
+    near = _matching(few, few, threshold).unionByName(_matching(paired, paired, threshold))
+    near = stored(near.unionByName(_matching(many, earliest, threshold)).distinct(), "line-pairs")
     # A line needs one match only: the most promising one is compared first.
     best = near.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"))
     settled = _verified(best, sets, lines, threshold)
@@ -144,7 +163,7 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float =
         _matching(open_, many, threshold)).select("later", "earlier").distinct()
     rest = stored(rest, "line-pairs")
     matched = settled if rest.isEmpty() else settled.unionByName(_verified(rest, sets, lines, threshold)).distinct()
-    discard(near, many, shared, rest)
+    discard(near, many, common, shared, rest)
     matched = matched.withColumn("matched", F.lit(True))
 
     firsts = sets.select("id", "number").join(matched, "number", "left").select("id", F.col("number").alias("first"), "matched")
