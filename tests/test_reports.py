@@ -64,7 +64,7 @@ def test_run_stops_once_ranks_move_less_than_the_tolerance(spark):
 
 def test_update_log_is_merged(spark, scratch, monkeypatch):
     monkeypatch.setattr(stream, "MERGE_EVERY", 2)
-    write = stream._batch_writer(scratch, "id")
+    write = stream.batch_writer(scratch, "id")
     for batch in range(5):
         write(spark.createDataFrame([(0, batch), (batch, batch)][: 1 + (batch > 0)], "id long, n long"), batch)
     values = stream.current_values(spark, scratch, "id", "id long, n long")
