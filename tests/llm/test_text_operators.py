@@ -52,7 +52,9 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_line_dedup_matches_pairwise_comparison(docs, empty, texts):
+@pytest.mark.parametrize("sharers", [600, 2])
+def test_line_dedup_matches_pairwise_comparison(docs, empty, texts, monkeypatch, sharers):
+    monkeypatch.setattr(line_dedup, "FEW_SHARERS", sharers)
     seen, expected = [], []
     for text in texts:
         kept = []
