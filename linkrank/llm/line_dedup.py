@@ -23,8 +23,9 @@ FEW_SHARERS = 600
 FILTER_BITS = 1 << 20
 #: Two longs that sum up a line's words, half of them each.
 SUMMARY = ("bits", "more_bits")
-#: What a line leaves at each of its first words.
-POSTED = ("number", "n", "place", *SUMMARY)
+#: What a line leaves at each of its first words. ``before`` and ``between`` are the words just before the
+#: one or two it is found by.
+POSTED = ("number", "n", "place", "before", "between", *SUMMARY)
 
 
 def _bit(number: Column) -> Column:
@@ -32,22 +33,21 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
 
 
-def _lines(docs: DataFrame, text: str) -> DataFrame:
+def _lines(rows: DataFrame) -> DataFrame:
     """Lines with a word: their document's row, their place in it, and their number in the table.
 
     ``id`` is a hash of the line.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.lower(F.col(text)).alias("text"))
     lines = rows.select("row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return lines.where(F.trim("line") != "").select(
         "row", "at", "line", F.monotonically_increasing_id().alias("number"), F.xxhash64("line").alias("id"))
 
 
-def _frequency_classes(lines: DataFrame) -> Column:
+def _frequency_classes(rows: DataFrame) -> Column:
     """One array with the frequency class of every bucket of words, rising with the logarithm."""
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    words = rows.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(FREQUENCY_BUCKETS - 1).alias("bucket")).count()
-    every = lines.sparkSession.range(FREQUENCY_BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
+    every = rows.sparkSession.range(FREQUENCY_BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
     level = F.floor(F.log2(F.coalesce("count", F.lit(0)) + 1) * 64).cast("int").alias("level")
     return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", level))), lambda b: b["level"])).scalar()
 
@@ -87,19 +87,24 @@ def _summary(words: str, half: int) -> Column:
         word.bitwiseAND(64) == half, bits.bitwiseXOR(_bit(word))).otherwise(bits))
 
 
-def _matching(lines: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+def _matching(lines: DataFrame, others: DataFrame, threshold: float, once: bool = True) -> DataFrame:
     """Numbers (later, earlier) of lines that share a word and pass the filters, and how far apart they seem.
 
     The filters compare the summaries, the lengths and the places of the shared word; none drops a match.
+    With ``once``, two lines need to be found only by the rarest words they share: lines that also share
+    the word before it are left to that word, and only words from this one on can be shared.
     """
     met = lines.alias("own").join(others.alias("other"), F.col("own.word") == F.col("other.word"))
     later, earlier = F.col("own.number"), F.col("other.number")
     n, m, at, other_at = (F.col(c) for c in ("own.n", "other.n", "own.place", "other.place"))
     needed = _least_shared(n, m, threshold)
-    reach = F.least(n - at, m - other_at) + F.least(at, other_at)
+    reach = F.least(n - at, m - other_at) + (0 if once else F.least(at, other_at))
     apart = sum(F.bit_count(F.col(f"own.{c}").bitwiseXOR(F.col(f"other.{c}"))) for c in SUMMARY)
     close = ((earlier < later) & (apart <= n + m - 2 * needed)
              & (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (reach >= needed))
+    if once:
+        for word in ("before", "between"):
+            close &= F.coalesce(F.col(f"own.{word}") != F.col(f"other.{word}"), F.lit(True))
     return met.where(close).select(later.alias("later"), earlier.alias("earlier"), apart.alias("apart"))
 
 
@@ -130,8 +135,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: fl
 def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Places (``row``, ``at``) of lines that repeat or nearly repeat an earlier line."""
     keep_splits(docs.sparkSession)
-    lines = _lines(docs, text)
-    sets = lines.withColumn("classes", _frequency_classes(lines)).select("id", "number", _word_set("line", "classes").alias("words"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.lower(F.col(text)).alias("text"))
+    lines = _lines(rows)
+    sets = lines.withColumn("classes", _frequency_classes(rows)).select("id", "number", _word_set("line", "classes").alias("words"))
     n = F.size("words")
     summary = [_summary("words", half).alias(c) for c, half in zip(SUMMARY, (0, 64))]
     prefix = F.slice("words", F.lit(1), _first_words(n, threshold) + 1)
@@ -140,12 +146,15 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float =
 
     first = F.slice("prefix", F.lit(1), _first_words(F.col("n"), threshold))
     posted = sets.select(F.posexplode(first).alias("place", "word"), "number", "n", *SUMMARY, "prefix")
+    posted = posted.withColumn("before", F.get("prefix", F.col("place") - 1))
+    posted = posted.withColumn("between", F.lit(None).cast("long"))
     common = stored(_with_many_rows(posted, "word"), "line-words")
     few = posted.join(common, "word", "left_anti").select("word", *POSTED)
     # Similar lines share two of these words, but for lines of a single word.
     later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
-    second = F.explode(F.when(F.size(later) > 0, later).otherwise(F.array(F.lit(0).cast("long")))).alias("second")
-    pairs = posted.join(common, "word").select("word", *POSTED, second).select(
+    second = F.posexplode(F.when(F.size(later) > 0, later).otherwise(F.array(F.lit(0).cast("long")))).alias("at", "second")
+    pairs = posted.join(common, "word").select("*", later.alias("later"), second)
+    pairs = pairs.withColumn("between", F.get("later", F.col("at") - 1)).select(
         F.xxhash64("word", "second").alias("word"), *POSTED)
     shared = stored(_with_many_rows(pairs, "word"), "line-words")
     paired = pairs.join(shared, "word", "left_anti")
@@ -153,7 +162,7 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", threshold: float =
     # Of many lines with the same word, each meets the earliest first. That settles large groups.
     earliest = many.groupBy("word").agg(F.min(F.struct(*POSTED)).alias("first")).select("word", "first.*")
     near = _matching(few, few, threshold).unionByName(_matching(paired, paired, threshold))
-    near = stored(near.unionByName(_matching(many, earliest, threshold)).distinct(), "line-pairs")
+    near = stored(near.unionByName(_matching(many, earliest, threshold, once=False)).distinct(), "line-pairs")
     # A line needs one match only: the most promising one is compared first.
     best = near.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier"))
     settled = _verified(best, sets, lines, threshold)
