@@ -44,23 +44,26 @@ def _lines(rows: DataFrame) -> DataFrame:
 
 
 def _frequency_classes(rows: DataFrame) -> Column:
-    """One array with the frequency class of every bucket of words, rising with the logarithm."""
+    """One array with the frequency class of every bucket of words, rising with the logarithm.
+
+    Classes are shifted to where :func:`_word_set` puts them.
+    """
     words = rows.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(FREQUENCY_BUCKETS - 1).alias("bucket")).count()
     every = rows.sparkSession.range(FREQUENCY_BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
-    level = F.floor(F.log2(F.coalesce("count", F.lit(0)) + 1) * 64).cast("int").alias("level")
+    level = F.shiftleft(F.floor(F.log2(F.coalesce("count", F.lit(0)) + 1) * 64).cast("long"), 51).alias("level")
     return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", level))), lambda b: b["level"])).scalar()
 
 
 def _word_set(line: str, classes: str) -> Column:
     """Distinct words of a line as numbers that sort from rare to frequent."""
 
-    def number(word: Column) -> Column:
-        code = F.xxhash64(word)
-        level = F.coalesce(F.get(classes, code.bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int")), F.lit(0)).cast("long")
-        return F.shiftleft(level, 51).bitwiseOR(F.shiftrightunsigned(code, 13))
+    def number(code: Column) -> Column:
+        level = F.get(classes, code.bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int"))
+        return level.bitwiseOR(F.shiftrightunsigned(code, 13))
 
-    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(F.col(line), " "), ""), number)))
+    codes = F.transform(F.array_remove(F.split(F.col(line), " "), ""), lambda word: F.xxhash64(word))
+    return F.sort_array(F.transform(F.array_distinct(codes), number))
 
 
 def _first_words(n: Column, threshold: float) -> Column:
