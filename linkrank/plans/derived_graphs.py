@@ -6,17 +6,23 @@ text vertex ids, which the loop handles like numeric ones (it only compares and
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.urls import link_target_url, normalise_url
+from linkrank.operators.communities import find_communities
 from linkrank.operators.rank import rank_pages
 from linkrank.plans import web
 from linkrank.plans.reports import page_hosts
+from linkrank.session import new_folder
 from linkrank.sources import tables
 
 ROUNDS = 10
 
+log = logging.getLogger(__name__)
+
 
 def host_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(src, dst, links)``: links of host ``src`` to one target page, whose host is ``dst``.
@@ -44,6 +50,20 @@ def host_graph_rank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS)
     return run.ranks.select(F.col("id").alias("host"), "rank")
 
 
+def site_communities_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write ``(host, community)``: hosts that link among themselves more than their link counts suggest.
+
+    A community is named after its smallest host, and a host without links is one of its own. The
+    modularity of the division is logged.
+    """
+    hosts = page_hosts(spark, tables_dir).select(F.col("host").alias("id")).where("id IS NOT NULL")
+    division = find_communities(host_edges(spark, tables_dir), hosts)
+    log.info("Modularity of the sites' communities: %.6f", division.modularity)
+    output = output or new_folder(spark, "site-communities")
+    division.members.withColumnRenamed("id", "host").write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def page_urls(pages: DataFrame) -> DataFrame:
     """``(page_id, url)``: the normalised URL of each page's latest-fetched row.
 
