@@ -12,8 +12,8 @@ from linkrank.session import new_folder
 
 #: Changes that raise the modularity by less are left undone.
 LEAST_GAIN = 1e-10
-#: Vertices move at once by halves, quarters and eighths; after that only moves that can't disturb each other.
-LAST_SHARE = 8
+#: Vertices move at once by halves, quarters and so on down to this part; after that only moves that can't disturb each other.
+LAST_SHARE = 64
 
 
 @dataclass(frozen=True)
