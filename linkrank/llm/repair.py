@@ -20,8 +20,6 @@ MAGIC = b"TOKREP01"
 MIN_USES = 16
 #: Symbols are stored in three bytes.
 MOST_SYMBOLS = 1 << 24
-#: Pairs are counted in this many hash buckets; of pairs that share one, a single pair is taken.
-_BUCKET_BITS = 20
 
 
 @dataclass
@@ -104,49 +102,45 @@ class Grammar:
 def compress(tokens: np.ndarray, doc_ids: np.ndarray, token_starts: np.ndarray) -> Grammar:
     """Replace frequent pairs until none is left that occurs ``MIN_USES`` times.
 
-    Each pass takes all pairs within a thirty-second of the most frequent one. A pair never spans two
-    documents.
+    Each pass takes all pairs within a thirty-second of the most frequent one. Once a pass has taken
+    every pair of ``MIN_USES``, only pairs with a new symbol can be frequent, and only those are
+    counted from then on. A pair never spans two documents.
     """
     first_rule = int(tokens.max()) + 1 if len(tokens) else 0
-    symbols = tokens.astype(np.uint64)
+    symbols = tokens.astype(np.uint32)
     final = np.zeros(len(symbols), bool)  # the last symbol of a document
     final[token_starts[1:] - 1] = True
     rules = [np.empty((0, 2), np.uint32)]
-    made, limit = 0, None
+    made, limit, new = 0, None, 0
     while len(symbols) > 1:
-        pair = symbols[:-1] << np.uint64(32) | symbols[1:]
-        bucket = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
-        inside = ~final[:-1]
-        of = np.zeros(1 << _BUCKET_BITS, np.uint64)
-        of[bucket[inside]] = pair[inside]
-        ours = inside & (of[bucket] == pair)
-        uses = np.bincount(bucket[ours], minlength=1 << _BUCKET_BITS)
-        limit = max(MIN_USES, int(uses.max() if limit is None else min(limit, uses.max())) // 32)
-        if limit == MIN_USES and uses.max() < limit:
-            # Frequent pairs may still hide behind others in their buckets.
-            full = np.bincount(bucket[inside], minlength=1 << _BUCKET_BITS) >= limit
-            hidden, counts = np.unique(pair[inside & full[bucket]], return_counts=True)
-            hidden = hidden[counts >= limit]
-            if not len(hidden):
-                break
-            of[((hidden * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)] = hidden
-            ours = inside & (of[bucket] == pair)
-            uses = np.bincount(bucket[ours], minlength=1 << _BUCKET_BITS)
-        taken = uses >= limit
-        at = np.flatnonzero(ours & taken[bucket])
-        if not len(at):
-            continue
-        if first_rule + made + int(taken.sum()) > MOST_SYMBOLS:
+        recent = symbols >= new
+        at = np.flatnonzero((recent[:-1] | recent[1:]) & ~final[:-1])
+        pair = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        ordered = np.sort(pair)
+        firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(at) else at
+        uses = np.diff(firsts, append=len(ordered))
+        most = int(uses.max(initial=0))
+        if most < MIN_USES:
             break
+        limit = max(MIN_USES, min(limit or most, most) // 32)
+        taken = ordered[firsts[uses >= limit]]
+        if first_rule + made + len(taken) > MOST_SYMBOLS:
+            break
+        place = np.minimum(np.searchsorted(taken, pair), len(taken) - 1)
+        hit = taken[place] == pair
+        at, place = at[hit], place[hit]
         # Neighbouring hits overlap: take every second one of a run.
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        used = np.unique(bucket[at])
-        number = np.zeros(1 << _BUCKET_BITS, np.uint64)
-        number[used] = np.arange(len(used), dtype=np.uint64) + np.uint64(first_rule + made)
-        rules.append(np.stack([of[used] >> np.uint64(32), of[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
-        made += len(used)
-        symbols[at] = number[bucket[at]]
+        chosen = (np.arange(len(at)) - run) % 2 == 0
+        at, place = at[chosen], place[chosen]
+        used = np.zeros(len(taken), bool)
+        used[place] = True
+        number = (np.cumsum(used) - 1 + first_rule + made).astype(np.uint32)
+        if limit == MIN_USES:
+            new = first_rule + made
+        rules.append(np.stack([taken[used] >> np.uint64(32), taken[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
+        made += int(used.sum())
+        symbols[at] = number[place]
         final[at] = final[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
@@ -159,4 +153,4 @@ def compress(tokens: np.ndarray, doc_ids: np.ndarray, token_starts: np.ndarray)
         done += len(batch)
     ends = np.flatnonzero(final) + 1
     return Grammar(first_rule, table, lengths[first_rule:], doc_ids, np.concatenate([[0], ends]),
-                   token_starts, symbols.astype(np.uint32))
+                   token_starts, symbols)

@@ -26,6 +26,8 @@ END_ID = 0
 REMEMBERED_WORDS = 800_000
 
 SHARDS = "part int, seq int, path string, n_docs long, n_tokens long"
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 _RUN = re.compile(r"\s ")
 _BREAK = re.compile(r"(?<=\S) ")
 
@@ -46,6 +48,8 @@ class TokenEncoder(dict):
         split = settings["pre_tokenizer"] or {}
         self.by_part = (settings["normalizer"] is None and split.get("type") == "ByteLevel"
                         and not split.get("add_prefix_space") and split.get("use_regex", True))
+        self.after_space = np.zeros(self.library.get_vocab_size(), bool)
+        self.after_space[[i for piece, i in self.library.get_vocab().items() if piece.startswith(_SPACE)]] = True
 
     def whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -58,10 +62,26 @@ class TokenEncoder(dict):
             self[part] = packed
         return packed
 
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, encoded in one go; none may be empty or hold white space."""
+        if len(self) + len(words) > REMEMBERED_WORDS:
+            self.clear()
+        ids = np.frombuffer(self.whole(" " + " ".join(words)), "<u4")
+        # Only the first piece of a word starts with a space.
+        starts = np.flatnonzero(self.after_space[ids])
+        packed, cuts = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
+        self.update(zip(words, map(packed.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+
     def encode(self, text: str) -> bytes:
         if not self.by_part:
             return self.whole(text)
-        first, *words = _BREAK.split(text) if _RUN.search(text) else text.split(" ")
+        if _RUN.search(text):
+            first, *words = _BREAK.split(text)
+        else:
+            first, *words = text.split(" ")
+            new = [w for w in set(words) if w not in self and len(w) <= 64 and w.split() == [w]]
+            if new:
+                self.learn(new)
         return self.whole(first) + b"".join(map(self.__getitem__, words))
 
 
