@@ -64,17 +64,17 @@ class PieceEncoder(dict):
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best pair again and again."""
-        parts = list(text)
-        while True:
-            best = max(
-                ((self.score[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:]))
-                 if a + b in self.score),
-                default=None,
-            )
-            if best is None:
-                return parts
-            k = -best[1]
+        parts, score, never = list(text), self.score.get, float("-inf")
+        scores = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > never:
+            k = scores.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del scores[k]
+            if k:
+                scores[k - 1] = score(parts[k - 1] + parts[k], never)
+            if k < len(scores):
+                scores[k] = score(parts[k] + parts[k + 1], never)
+        return parts
 
     def compatible(self, left: str, right: str) -> bool:
         """True if merging the joint text of two neighbours gives these two again."""
@@ -86,7 +86,13 @@ class PieceEncoder(dict):
         return self.fits[pair]
 
     def backtrack(self, text: str) -> list[str]:
-        """Pieces of a text whose characters are all known."""
+        """Pieces of a text whose characters are all known.
+
+        Mostly the longest matches, one after another, are the answer already.
+        """
+        longest = [piece for _, piece in self.matches.iter_long(text)]
+        if all(map(self.compatible, ["", *longest], longest)) and "".join(longest) == text:
+            return longest
         choices: list[list[str]] = [[] for _ in text]
         for end, piece in self.matches.iter(text):
             choices[end - len(piece) + 1].append(piece)  # shorter ones come first
