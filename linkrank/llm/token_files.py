@@ -52,7 +52,8 @@ class TokenEncoder(dict):
         self.after_space[[i for piece, i in self.library.get_vocab().items() if piece.startswith(_SPACE)]] = True
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        encoded, = self.library.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
         packed = self.whole(" " + part)
@@ -63,7 +64,7 @@ class TokenEncoder(dict):
         return packed
 
     def learn(self, words: list[str]) -> None:
-        """Remember the ids of new words, encoded in one go; none may be empty or hold white space."""
+        """Remember the ids of new words, encoded in one go; none may be empty, hold a space or end in white space."""
         if len(self) + len(words) > REMEMBERED_WORDS:
             self.clear()
         ids = np.frombuffer(self.whole(" " + " ".join(words)), "<u4")
@@ -79,7 +80,7 @@ class TokenEncoder(dict):
             first, *words = _BREAK.split(text)
         else:
             first, *words = text.split(" ")
-            new = [w for w in set(words) if w not in self and len(w) <= 64 and w.split() == [w]]
+            new = [w for w in set(words) if w not in self and 0 < len(w) <= 64 and not w[-1].isspace()]
             if new:
                 self.learn(new)
         return self.whole(first) + b"".join(map(self.__getitem__, words))

@@ -183,6 +183,15 @@ def test_token_files_round_trip(spark, docs, empty, texts):
     assert token_files.write_token_files(empty, path, new_folder(spark, "tokens")).count() == 0
 
 
+def test_token_encoder_equals_the_library_on_odd_white_space():
+    file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    encoder, pick = token_files.TokenEncoder(file), random.Random(5)
+    for _ in range(3000):
+        text = "".join(pick.choices("    \n\t\r\u00a0\u3000\x1c\x85aaabb1,'s\u00e9\u4e2d", k=pick.randrange(14)))
+        ids = encoder.library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
+
+
 def test_grammar_decodes_any_span():
     rng = np.random.default_rng(2)
     tokens = rng.choice(30, 5000, p=np.arange(1, 31)[::-1] / 465).astype(np.uint32)
