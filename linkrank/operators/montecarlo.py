@@ -8,15 +8,14 @@ the long-run share of time spent on ``v`` is ``E[visits to v per walk] / E[walk
 stratified uniform start), follows each until it jumps, and divides each vertex's visit count by
 the total number of visits. It converges to the exact ranks as ``walkers`` grows.
 
-Distribution: walkers are rows ``(pos, out_degree, null_links)`` that carry their page's link
-counts. A step joins the walkers with a link index ``(src, idx, dst, ...)`` that numbers each
-page's link occurrences densely ``0..k-1`` and carries the target's link counts; a walker draws
-``idx`` at random, so the join is an equi-join that matches exactly one link (no walker ever meets
-all of a page's links), and it is the step's only join. Walkers gathered on one page spread over
-that page's links by their random ``idx``, and adaptive execution can split a key that is still
-hot, as both sides of the join are shuffled. The index is numbered inside salt buckets of bounded size, so a page with a huge link list
-is numbered by many tasks. Each step's surviving walkers are written to the store, which cuts the
-lineage; walks end with probability at least ``1 - alpha`` per step, so the loop ends after a
+Distribution: all walkers on a page are one row ``(pos, n)``, so a step moves at most one row per page
+and link, however many walkers there are. A page's walkers stand at equal distances on a line with a
+random start. Each link takes an equal stretch of that line, and the rest of it is for jumps. Every single
+walker thus picks its link at random, and each link's share of the walkers is off by less than one. The
+link table is numbered inside salt buckets of bounded size, so a page with a huge link list is numbered
+by many tasks, and is partitioned by source once. Steps merge with it instead of being broadcast, which
+would pass them through the Spark driver. Each step's surviving walkers are written to the store, which
+cuts the lineage; walks end with probability at least ``1 - alpha`` per step, so the loop ends after a
 number of steps that grows only with the logarithm of the walker count.
 """
 
@@ -24,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -80,50 +80,30 @@ def monte_carlo_ranks(edges: DataFrame, vertices: DataFrame | None = None,
     )
     topo.write.parquet(f"{store}/vertices")
     topo = spark.read.parquet(f"{store}/vertices")
-    targets = topo.select(
-        F.col("id").alias("dst"),
-        F.col("out_degree").alias("dst_out_degree"),
-        F.col("null_links").alias("dst_null_links"),
-    )
-    link_index(edges, degrees).join(targets, "dst").write.parquet(f"{store}/links")
-    links = spark.read.parquet(f"{store}/links")
+    sizes = degrees.select(F.col("id").alias("src"), "out_degree")
+    link_index(edges, degrees).join(sizes, "src").write.parquet(f"{store}/links")
+    links = spark.read.parquet(f"{store}/links").repartition("src").sortWithinPartitions("src")
+    links = links.persist(StorageLevel.MEMORY_AND_DISK)
 
-    obs = Observation(f"surfers_{uuid.uuid4().hex[:8]}")
-    start = topo.select(
-        F.col("id").alias("pos"), "out_degree", "null_links",
-        F.explode(F.sequence(F.lit(1), F.lit(walkers))),
-    )
-    start.drop("col").observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(
-        f"{store}/steps/step=0"
-    )
-    total = alive = obs.get["n"]
-    step = 0
-    while alive:
-        current = spark.read.parquet(f"{store}/steps/step={step}")
-        draw = F.rand(seed + 7919 * step)
-        moving = (
-            current.withColumn("u", draw)
-            .where(F.col("u") < F.lit(alpha))
-            .withColumn("pick", F.floor(F.col("u") / F.lit(alpha) * F.col("out_degree")))
-            .where(F.col("pick") >= F.col("null_links"))
-            .select(F.col("pos").alias("src"), (F.col("pick") - F.col("null_links")).alias("idx"))
-        )
-        nxt = moving.join(links, ["src", "idx"]).select(
-            F.col("dst").alias("pos"),
-            F.col("dst_out_degree").alias("out_degree"),
-            F.col("dst_null_links").alias("null_links"),
-        )
+    def stored_step(walkers_on: DataFrame, step: int) -> int:
+        """Store the walkers ``(pos, n)`` of a step and return how many there are."""
         obs = Observation(f"surfers_{uuid.uuid4().hex[:8]}")
-        step += 1
-        nxt.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(
-            f"{store}/steps/step={step}"
-        )
-        alive = obs.get["n"]
-        total += alive
+        walkers_on.observe(obs, F.coalesce(F.sum("n"), F.lit(0)).alias("n")).write.parquet(f"{store}/steps/step={step}")
+        return obs.get["n"]
 
-    visits = spark.read.parquet(f"{store}/steps").groupBy("pos").agg(
-        F.count(F.lit(1)).alias("visits")
-    )
+    try:
+        total = alive = stored_step(topo.select(F.col("id").alias("pos"), F.lit(walkers).cast("long").alias("n")), 0)
+        step = 0
+        while alive:
+            current = spark.read.parquet(f"{store}/steps/step={step}")
+            nxt = _moved(current, links, alpha, seed + 7919 * step)
+            step += 1
+            alive = stored_step(nxt, step)
+            total += alive
+    finally:
+        links.unpersist()
+
+    visits = spark.read.parquet(f"{store}/steps").groupBy("pos").agg(F.sum("n").alias("visits"))
     return (
         topo.select(F.col("id").alias("pos"))
         .join(visits, "pos", "left")
@@ -132,3 +112,13 @@ def monte_carlo_ranks(edges: DataFrame, vertices: DataFrame | None = None,
             (F.coalesce("visits", F.lit(0)) / F.lit(float(total or 1))).alias("rank"),
         )
     )
+
+
+def _moved(current: DataFrame, links: DataFrame, alpha: float, seed: int) -> DataFrame:
+    """Where the walkers ``(pos, n)`` are after a step along ``links`` (src, idx, dst, out_degree)."""
+    start = F.pmod(F.xxhash64("pos", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    leaving = current.select(F.col("pos").alias("src"), "n", start.alias("start"))
+    place = lambda idx: F.ceil(F.col("n") * F.lit(float(alpha)) * idx / F.col("out_degree") - F.col("start"))
+    taken = (place(F.col("idx") + 1) - place(F.col("idx"))).alias("n")
+    moved = links.join(leaving.hint("merge"), "src").select(F.col("dst").alias("pos"), taken)
+    return moved.where("n > 0").groupBy("pos").agg(F.sum("n").alias("n"))

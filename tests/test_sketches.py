@@ -47,3 +47,12 @@ def test_random_surfers_approach_exact_ranks(spark):
     mc = {r["id"]: r["rank"] for r in monte_carlo_ranks(edges, vertices, walkers=4000).collect()}
     assert abs(sum(mc.values()) - 1) < 1e-9
     assert sum(abs(mc[k] - exact[k]) for k in exact) < 0.05
+
+
+def test_walkers_on_a_page_share_a_row(spark, scratch):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, None), (3, 1)], "src long, dst long")
+    ranks = monte_carlo_ranks(edges, walkers=1000, store=scratch)
+    steps = spark.read.parquet(f"{scratch}/steps")
+    assert max(r["count"] for r in steps.groupBy("step").count().collect()) == 3
+    assert steps.where("step = 0").agg({"n": "sum"}).first()[0] == 3000
+    assert abs(ranks.agg({"rank": "sum"}).first()[0] - 1) < 1e-9
