@@ -1,12 +1,13 @@
 """The web ranked from each country's point of view.
 
 The random surfer of a country starts on a page hosted there, and returns to one whenever it jumps or
-leaves the graph. All countries are ranked together: a row of a round is a page's rank in a country.
+leaves the graph. Countries are ranked together: a row of a round holds a page's ranks in many countries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import ALPHA
@@ -15,13 +16,17 @@ from linkrank.plans import web
 from linkrank.plans.reports import page_countries
 from linkrank.session import new_folder
 
+#: Groups whose ranks share a row. More groups take further passes over the links.
+GROUPS_PER_ROW = 16
+
 
 def rank_by_group(edges: DataFrame, vertices: DataFrame, members: DataFrame, rounds: int,
                   alpha: float = ALPHA) -> DataFrame:
     """``(group, id, rank)``: ranks of the graph for each group of ``members`` (group, id).
 
     Jumps, and rank that leaves the graph, land on the group's members in equal parts. Only ranks
-    above zero have a row. Every round is stored, and its totals by group are printed.
+    above zero have a row. Every round is stored, and its totals by group are printed. A vertex has one
+    row with its ranks in all groups of a pass, so a round sends one row along each link.
     """
     spark = edges.sparkSession
     folder = new_folder(spark, "group-ranks")
@@ -37,28 +42,52 @@ def rank_by_group(edges: DataFrame, vertices: DataFrame, members: DataFrame, rou
     leaks = saved(graph.dangling_pages(vertices, degrees), "leaks")
     links = saved(pairs.where(F.col("dst").isNotNull()).join(degrees.withColumnRenamed("id", "src"), "src").select(
         "src", "dst", (F.col("links") / F.col("out_degree")).alias("part")), "links")
-    members = saved(members.select("group", "id"), "members")
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    links = links.repartition("src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    members = saved(members.where(F.col("group").isNotNull()).select("group", "id"), "members")
+    sizes = [(row["group"], row["n"]) for row in members.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n")).orderBy("group").toLocalIterator()]
+    ranks = members.select("group", "id", F.lit(0.0).alias("rank")).limit(0)
+    try:
+        for first in range(0, len(sizes), GROUPS_PER_ROW):
+            ranks = ranks.unionByName(_rank_together(
+                links, leaks, members, sizes[first:first + GROUPS_PER_ROW], rounds, alpha, f"{folder}/from-{first}"))
+    finally:
+        links.unpersist()
+    return ranks
+
 
-    def totals(ranks: DataFrame) -> DataFrame:
-        """Per group, the rank total and the mass about to leave the graph."""
-        return ranks.join(leaks, "id", "left").groupBy("group").agg(
-            F.sum("rank").alias("total"),
-            F.coalesce(F.sum(F.col("rank") * F.col("dangling_fraction")), F.lit(0.0)).alias("dangling"))
+def _rank_together(links: DataFrame, leaks: DataFrame, members: DataFrame, sizes: list[tuple], rounds: int,
+                   alpha: float, folder: str) -> DataFrame:
+    """``(group, id, rank)`` for the groups in ``sizes`` (group, number of members), ranked side by side."""
+    spark, kind = links.sparkSession, members.schema["group"].dataType
+    names = [f"rank_{k}" for k in range(len(sizes))]
+    groups = [F.lit(group).cast(kind) for group, _ in sizes]
 
-    ranks = saved(members.join(sizes, "group").select("group", "id", (1 / F.col("n")).alias("rank")), "round-0")
-    state = saved(totals(ranks).join(sizes, "group"), "totals-0")
+    def landed(amounts: list[float]) -> DataFrame:
+        """What each member gets when its group's amount lands on all members."""
+        return members.where(F.col("group").isin(groups)).select(
+            "id", *(F.when(F.col("group") == g, F.lit(x)).otherwise(F.lit(0.0)).alias(c) for g, x, c in zip(groups, amounts, names)))
+
+    def saved(parts: DataFrame, t: int) -> tuple[DataFrame, list[float], list[float]]:
+        """The stored round, and per group its rank total and the mass about to leave the graph."""
+        summed = parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in names)).join(leaks.hint("merge"), "id", "left")
+        seen, leak = Observation(), F.coalesce("dangling_fraction", F.lit(0.0))
+        summed.observe(seen, *(F.sum(c).alias(f"total_{c}") for c in names),
+                       *(F.sum(F.col(c) * leak).alias(f"lost_{c}") for c in names)).drop("dangling_fraction").write.parquet(f"{folder}/round-{t}")
+        stored = spark.read.schema(summed.drop("dangling_fraction").schema).parquet(f"{folder}/round-{t}")
+        return stored, *([seen.get[f"{what}_{c}"] for c in names] for what in ("total", "lost"))
+
+    ranks, _, lost = saved(landed([1 / n for _, n in sizes]), 0)
     for t in range(1, rounds + 1):
-        landing = state.select("group", ((1 - alpha + alpha * F.col("dangling")) / F.col("n")).alias("rank"))
-        moved = ranks.join(links, F.col("id") == F.col("src")).select(
-            "group", F.col("dst").alias("id"), (alpha * F.col("rank") * F.col("part")).alias("rank"))
-        new = moved.unionByName(members.join(landing, "group")).groupBy("group", "id").agg(F.sum("rank").alias("rank"))
-        ranks = saved(new.where("rank > 0"), f"round-{t}")
-        before, state = state, saved(totals(ranks).join(sizes, "group"), f"totals-{t}")
-        report = state.select("group", "total").join(before.select("group", "dangling"), "group").orderBy("group")
-        for row in report.toLocalIterator():
-            print(f"round {t}, {row['group']}: total rank {row['total']!r}, dangling mass in {row['dangling']!r}")
-    return ranks
+        moved = links.join(ranks.withColumnRenamed("id", "src").hint("merge"), "src").select(
+            F.col("dst").alias("id"), *((alpha * F.col(c) * F.col("part")).alias(c) for c in names))
+        landing = landed([(1 - alpha + alpha * mass) / n for mass, (_, n) in zip(lost, sizes)])
+        before = lost
+        ranks, totals, lost = saved(moved.unionByName(landing), t)
+        for (group, _), total, mass in zip(sizes, totals, before):
+            print(f"round {t}, {group}: total rank {total!r}, dangling mass in {mass!r}")
+    each = F.explode(F.array(*(F.struct(g.alias("group"), F.col(c).alias("rank")) for g, c in zip(groups, names))))
+    return ranks.select("id", each.alias("one")).select("one.group", "id", "one.rank").where("rank > 0")
 
 
 def country_rank_job(spark: SparkSession, tables_dir: str, output: str | None = None,

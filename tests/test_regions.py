@@ -7,7 +7,7 @@ import random
 import pytest
 
 from linkrank.operators.regions import bow_tie
-from linkrank.plans import reports, web
+from linkrank.plans import country_ranks, reports, web
 from linkrank.plans.country_ranks import country_rank_job, rank_by_group
 from tests.test_reports import RANKS
 
@@ -67,6 +67,19 @@ def test_country_ranks(spark, crawl):
                                    ("FR", 11): 0.15, ("FR", 10): 0.85})
 
 
+def test_groups_share_a_row_and_any_number_of_groups_is_ranked(spark, crawl, monkeypatch):
+    edges, vertices = web.web_edges(spark, crawl), web.web_vertex_set(spark, crawl)
+    members = vertices.selectExpr("explode(array('all', 'even', 'odd')) AS group", "id").where(
+        "group = 'all' OR (id % 2 = 0) = (group = 'even')")
+    together = rank_by_group(edges, vertices, members, 2)
+    stored = spark.read.parquet(*together.inputFiles())
+    assert stored.count() == stored.select("id").distinct().count()
+    monkeypatch.setattr(country_ranks, "GROUPS_PER_ROW", 2)
+    expected = {tuple(r)[:2]: r["rank"] for r in together.collect()}
+    assert {g for g, _ in expected} == {"all", "even", "odd"}
+    assert {tuple(r)[:2]: r["rank"] for r in rank_by_group(edges, vertices, members, 2).collect()} == pytest.approx(expected)
+
+
 def test_rank_flow(spark, crawl):
     ranks = spark.createDataFrame(RANKS, "id long, rank double")
     found = {tuple(r)[:4]: r["flow"] for r in reports.host_rank_flow(spark, crawl, ranks=ranks).collect()}
