@@ -3,8 +3,9 @@
 Most documents are as far from each other as can be, and no pivot tells them apart. So documents
 first meet in regions by keys that similar sets share: each key joins three minimum hashes, and of
 two sets at the threshold one in 10^11 pairs shares none of the 48 keys. Inside a region the join is
-exact. A pivot's distances to all others are measured once, and by the triangle inequality only
-documents whose distances to the pivot differ by no more than the threshold can match. A region too
+exact. A pivot's distances to all documents up to the boundary are measured once, found by their rarest
+shingles, and by the triangle inequality only documents whose distances to the pivot differ by no more than
+the threshold can match. A region too
 large for one task is first divided the same way: documents near its pivot and those on the boundary
 are dealt into parts, every part of one kind meets every part of the other, and the rest form a region
 with a pivot of its own. Where a pivot has hardly any documents near it, as among texts that share a
@@ -26,6 +27,8 @@ from linkrank.llm.shingles import set_key, shingle_sets
 
 #: Links join sets with 100 * intersection >= 75 * union.
 SHARE = 75
+#: Sets that a near set of the pivot can link to have at least this similarity with the pivot, in percent.
+BOUNDARY = 2 * SHARE - 100
 KEYS, HASHES = 48, 3
 #: Shingles of a region that one task joins (eight bytes each).
 REGION_SHINGLES = 16_000_000
@@ -49,13 +52,57 @@ def region_keys(own: np.ndarray) -> np.ndarray:
 
 
 class Region:
-    """Sets of one region, ready for distances from one to many."""
+    """Sets of one region, ready for distances from one to those that can be near it.
+
+    Each set's shingles are ordered from the rarest in the region to the most frequent. Two sets with a
+    similarity of ``s`` share one of their rarest shingles, as soon as these are more than ``1 - s`` of
+    each. So only those are looked up, and passages that many texts share don't make their texts meet.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        values, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
-        self.marks = np.zeros(len(values), np.int32)
+        _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        places = np.empty(len(uses), np.int64)
+        places[np.argsort(uses, kind="stable")] = np.arange(len(uses))
+        owners = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
+        codes = places[codes]
+        codes += owners.astype(np.int64) * len(uses)
+        codes.sort()
+        self.codes = (codes % len(uses)).astype(np.int32)
+        self.marks = np.zeros(len(uses), np.int32)
+        self.group = np.full(len(sets), -1)
+        rare = np.arange(len(owners)) - self.starts[owners] < self._rarest(self.sizes, BOUNDARY)[owners]
+        order = np.argsort(self.codes[rare], kind="stable")
+        self.listed, self.owners = self.codes[rare][order], owners[rare][order]
+        self._list()
+
+    @staticmethod
+    def _rarest(size, share: int):
+        """How many of a set's shingles hold one of each set with that similarity in percent."""
+        return size - (size * share + 99) // 100 + 1
+
+    def _list(self) -> None:
+        """List the sets without a group by their rarest shingles."""
+        open_ = self.group[self.owners] < 0
+        self.listed, self.owners = self.listed[open_], self.owners[open_]
+        self.firsts = np.searchsorted(self.listed, np.arange(len(self.marks) + 1))
+        self.passed = 0
+
+    def near(self, one: int, share: int) -> np.ndarray:
+        """Sets without a group that can have a similarity of ``share`` percent (50 at least) with ``one``."""
+        n = self.sizes[one]
+        own = self.codes[self.starts[one]:self.starts[one] + self._rarest(n, share)]
+        first, counts = self.firsts[own], self.firsts[own + 1] - self.firsts[own]
+        ends = np.cumsum(counts)
+        found = self.owners[np.repeat(first - ends + counts, counts) + np.arange(ends[-1])]
+        others = found[self.group[found] < 0]
+        self.passed += len(found) - len(others)
+        if self.passed > len(self.listed) + len(self.marks):
+            self._list()
+        others = np.unique(others)
+        sizes = self.sizes[others]
+        return others[100 * np.minimum(n, sizes) >= share * np.maximum(n, sizes)]
 
     def shared(self, one: int, others: np.ndarray) -> np.ndarray:
         """Shingles that set ``one`` shares with each of ``others``."""
@@ -72,33 +119,33 @@ class Region:
 def join_region(sets: list[np.ndarray]) -> list[int]:
     """For each non-empty set, the position of the first set of its group."""
     region = Region(sets)
-    group = np.full(len(sets), -1)
-    open_ = np.arange(len(sets))
-    while len(open_):
-        pivot = int(open_[0])
+    group = region.group
+    # The distance to the pivot lies between these. Sets that it isn't measured for are beyond the boundary.
+    beyond = 1 - BOUNDARY / 100
+    least, most = np.full(len(sets), beyond), np.ones(len(sets))
+    for pivot in range(len(sets)):
+        if group[pivot] >= 0:
+            continue
         group[pivot] = pivot
-        open_ = open_[1:]
-        apart = np.zeros(len(sets))
-        waiting = [pivot]
-        while waiting and len(open_):
+        measured, waiting = None, [pivot]
+        while waiting:
             one = waiting.pop()
-            n, sizes = region.sizes[one], region.sizes[open_]
-            near = 100 * np.minimum(n, sizes) >= SHARE * np.maximum(n, sizes)
-            if one == pivot:
-                near[:] = True
-            else:
-                near &= np.abs(apart[open_] - apart[one]) <= 1 - SHARE / 100 + 1e-9
-            others = open_[near]
+            others = region.near(one, BOUNDARY if one == pivot else SHARE)
+            if one != pivot:
+                gap = np.maximum(least[others] - most[one], least[one] - most[others])
+                others = others[gap <= 1 - SHARE / 100 + 1e-9]
             if not len(others):
                 continue
             shared = region.shared(one, others)
-            union = n + region.sizes[others] - shared
+            union = region.sizes[one] + region.sizes[others] - shared
             if one == pivot:
-                apart[others] = 1 - shared / union
+                measured = others
+                least[others] = most[others] = 1 - shared / union
             found = others[100 * shared >= SHARE * union]
             group[found] = pivot
             waiting += found.tolist()
-            open_ = open_[group[open_] < 0]
+        if measured is not None:
+            least[measured], most[measured] = beyond, 1
     return group.tolist()
 
 
@@ -151,7 +198,7 @@ def _divide(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None
                     shared = len(np.intersect1d(own, known[text], assume_unique=True))
                     union = len(own) + len(known[text]) - shared
                     near = 100 * shared >= SHARE * union
-                    apart.append(0 if near else 1 if 100 * shared >= (2 * SHARE - 100) * union else 2)
+                    apart.append(0 if near else 1 if 100 * shared >= BOUNDARY * union else 2)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in ("region", "name", "n", "text", "pivot", "total")),
                      pa.array(apart, pa.int32())],

@@ -104,6 +104,20 @@ def test_near_duplicates_in_a_region_with_a_large_boundary(spark):
     assert got == {key: group for key, _, group in rows}
 
 
+def test_a_region_compares_only_sets_that_can_match(monkeypatch):
+    rng = np.random.default_rng(3)
+    passages = rng.integers(0, 2**60, (20, 10)).astype(np.uint64)
+    # Sets with a similarity of 0.2 by a shared passage, and a near copy of each tenth one.
+    sets = [np.unique(np.append(passages[k % 20], rng.integers(0, 2**60, 20).astype(np.uint64))) for k in range(600)]
+    sets += [own[1:] for own in sets[::10]]
+    compared = []
+    shared = jaccard_join.Region.shared
+    monkeypatch.setattr(jaccard_join.Region, "shared", lambda region, one, others: (
+        compared.append(len(others)), shared(region, one, others))[1])
+    assert jaccard_join.join_region(sets) == [*range(600), *range(0, 600, 10)]
+    assert sum(compared) < 2 * len(sets)
+
+
 def test_contamination_matches_a_scan(spark, docs, empty, texts):
     long = next(t for t in texts[40:60] if t and len(t.split()) > 60).split()
     items = [(1, " ".join(long[5:25])), (2, "One"), (3, None), (None, " ".join(long[30:42])), (1, " ".join(long[5:25])), (4, "..")]
