@@ -194,3 +194,20 @@ def test_run_leaves_session_views_and_caches_as_it_found_them(spark):
     finally:
         spark.catalog.dropTempView("callers_view")
         mine.unpersist()
+
+
+def test_rounds_move_numbers_instead_of_text_ids(spark):
+    name = lambda k: f"http://a.example/{k}"
+    links = [(1, 2), (1, 2), (2, 3), (3, 1), (3, None), (4, 4), (None, 2)]
+    edges = spark.createDataFrame(links, "src long, dst long")
+    texts = spark.createDataFrame([tuple(None if k is None else name(k) for k in link) for link in links], "src string, dst string")
+    start = [(1, 0.5), (3, 0.5), (9, 1.0)]
+    for split_links in (1_000_000, 1):
+        options = {"iterations": 3, "split_links": split_links}
+        plain = rank_pages(edges, initial=spark.createDataFrame(start, "id long, rank double"), **options)
+        run = rank_pages(texts, initial=spark.createDataFrame([(name(k), r) for k, r in start], "id string, rank double"), **options)
+        expected = {None if r["id"] is None else name(r["id"]): r["rank"] for r in plain.ranks.collect()}
+        assert {r["id"]: r["rank"] for r in run.ranks.collect()} == pytest.approx(expected, abs=1e-15)
+        assert spark.read.parquet(run.round_path(3)).schema["id"].dataType.typeName() == "long"
+        resumed = rank_pages(texts, 4, store=run.store, resume=True, split_links=split_links)
+        assert {r["id"] for r in resumed.ranks.collect()} == set(expected)
