@@ -11,6 +11,7 @@ import pytest
 
 from linkrank.operators import structure, updates
 from linkrank.plans import web
+from linkrank.session import list_children, work_dir
 
 T = dt.datetime(2026, 12, 30)
 LATER = dt.datetime(2026, 12, 31, 5)
@@ -79,6 +80,19 @@ def test_harmonic_centrality(tables, edges):
         assert found[v] == pytest.approx(sum(1 / d for d in far.values() if d), abs=0.5, rel=0.05)
 
 
+def test_harmonic_centrality_in_slices_keeps_no_finished_round(spark, tables):
+    folders = lambda: {n for n in list_children(spark, f"{work_dir(spark)}/linkrank") if n.startswith("centrality-")}
+    before = folders()
+    whole = {r.id: r.centrality for r in structure.harmonic_centrality(*tables).collect()}
+    known = folders()
+    parts = {r.id: r.centrality for r in structure.harmonic_centrality(*tables, bits=9, limit=1).collect()}
+    assert parts == {v: pytest.approx(c, abs=0.5, rel=0.1) for v, c in whole.items()}
+    for made, slices in ((known - before, 1), (folders() - known, 4)):
+        path = f"{work_dir(spark)}/linkrank/{made.pop()}"
+        assert list_children(spark, path) == sorted(["ids", "links", *(f"slice-{k}" for k in range(slices))])
+        assert list_children(spark, f"{path}/slice-0") == ["centrality"]
+
+
 def _long_run(edges, vertices):
     vertices = sorted(vertices)
     place = {v: k for k, v in enumerate(vertices)}
