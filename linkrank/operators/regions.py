@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -19,6 +20,12 @@ def _saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _by_source(links: DataFrame) -> DataFrame:
+    """``links`` in parts by source and sorted there, kept so that a join on ``src`` moves only the other side."""
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.select("src", "dst").repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def turned(links: DataFrame) -> DataFrame:
     """``links`` (src, dst) with every link reversed."""
     return links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -28,13 +35,17 @@ def reachable(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(id)`` of ``seeds`` and of all vertices that paths from them reach."""
     spark, folder = links.sparkSession, new_folder(links.sparkSession, "reach")
     last = _saved(seeds.select("id").distinct(), f"{folder}/step=0")
-    for step in count(1):
-        found = spark.read.parquet(folder).select("id")
-        if last.isEmpty():
-            return found
-        ahead = links.join(last.withColumnRenamed("id", "src"), "src", "left_semi")
-        ahead = ahead.select(F.col("dst").alias("id")).distinct()
-        last = _saved(ahead.join(found, "id", "left_anti"), f"{folder}/step={step}")
+    links = _by_source(links)
+    try:
+        for step in count(1):
+            found = spark.read.parquet(folder).select("id")
+            if last.isEmpty():
+                return found
+            ahead = links.join(last.withColumnRenamed("id", "src"), "src", "left_semi")
+            ahead = ahead.select(F.col("dst").alias("id")).distinct()
+            last = _saved(ahead.join(found, "id", "left_anti"), f"{folder}/step={step}")
+    finally:
+        links.unpersist()
 
 
 def _on_cycles(links: DataFrame, folder: str) -> DataFrame:
@@ -53,17 +64,22 @@ def _leaders(links: DataFrame, folder: str) -> DataFrame:
     """``(id, leader)``: of the vertices with a path to ``id``, itself included, the one with most links."""
     ends = links.select(F.explode(F.array("src", "dst")).alias("id"))
     leaders = _saved(ends.groupBy("id").agg(F.count(F.lit(1)).alias("links")).select(
-        "id", F.struct("links", "id").alias("leader")), f"{folder}/leaders-0")
-    for step in count(1):
-        passed = links.join(leaders.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "leader", F.lit(None).cast(leaders.schema["leader"].dataType).alias("own"))
-        merged = leaders.withColumn("own", F.col("leader")).unionByName(passed).groupBy("id").agg(
-            F.max("leader").alias("leader"), F.max("own").alias("own"))
-        seen = Observation()
-        changed = F.count_if(F.col("leader") != F.col("own")).alias("changed")
-        leaders = _saved(merged.observe(seen, changed).drop("own"), f"{folder}/leaders-{step}")
-        if not seen.get["changed"]:
-            return leaders
+        "id", F.struct("links", "id").alias("leader"), F.lit(True).alias("changed")), f"{folder}/leaders-0")
+    links = _by_source(links)
+    try:
+        for step in count(1):
+            # A leader that has not changed was passed on before.
+            passed = links.join(leaders.where("changed").withColumnRenamed("id", "src"), "src").select(
+                F.col("dst").alias("id"), "leader", F.lit(None).cast(leaders.schema["leader"].dataType).alias("own"))
+            merged = leaders.select("id", "leader", F.col("leader").alias("own")).unionByName(passed).groupBy("id").agg(
+                F.max("leader").alias("leader"), F.max("own").alias("own"))
+            seen = Observation()
+            merged = merged.select("id", "leader", (F.col("leader") != F.col("own")).alias("changed"))
+            leaders = _saved(merged.observe(seen, F.count_if("changed").alias("changed")), f"{folder}/leaders-{step}")
+            if not seen.get["changed"]:
+                return leaders.select("id", "leader")
+    finally:
+        links.unpersist()
 
 
 def largest_core(links: DataFrame, vertices: DataFrame) -> DataFrame:
