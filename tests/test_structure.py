@@ -8,6 +8,7 @@ from collections import Counter, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.operators import structure, updates
 from linkrank.plans import web
@@ -67,6 +68,19 @@ def test_cores(tables, edges):
     assert found == {v: (len(near[v]), core[v]) for v in near}
 
 
+def test_core_rounds_store_little_but_changes(spark):
+    size, cores = 24, lambda: {n for n in list_children(spark, f"{work_dir(spark)}/linkrank") if n.startswith("cores-")}
+    known = cores()
+    # On a chain, two vertices change in each of eleven rounds.
+    chain = spark.range(size - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    found = structure.core_numbers(chain, spark.range(size)).collect()
+    assert [r.core for r in found] == [1] * size
+    path = f"{work_dir(spark)}/linkrank/{(cores() - known).pop()}"
+    stored = [spark.read.parquet(f"{path}/{name}").count() for name in list_children(spark, path) if name != "near"]
+    assert len(stored) > 11
+    assert sum(stored) < 6 * size
+
+
 def test_harmonic_centrality(tables, edges):
     found = {r.id: r.centrality for r in structure.harmonic_centrality(*tables).collect()}
     into = {v: {a for a, b in edges if b == v} for v in found}
